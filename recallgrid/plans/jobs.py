@@ -14,6 +14,12 @@ from ..operators import (analysis, companies, dataset, examples, history, profil
 from ..operators.skew import SkewConfig
 from ..sources import landing, workbooks
 from ..sources.tables import read_sources, read_table
+from ..functions import rules as _rules
+from ..session import scratch_path
+from ..sources.stores import ParquetStore
+from . import etl as _etl
+from . import model as _model
+from . import validation as _validation
 
 
 def _cfg(spark: SparkSession) -> SkewConfig:
@@ -263,3 +269,159 @@ def notice_upsert_from_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_sources(spark: SparkSession, folder: str) -> DataFrame:
     return landing.fetch_sources(read_table(spark, folder, "landed_file"))
+
+
+# --- jobs that write to a store ---------------------------------------------------------
+
+
+def _store(spark: SparkSession, store_root: str | None, name: str = "store") -> ParquetStore:
+    return ParquetStore(spark, store_root or scratch_path(spark, name))
+
+
+def _seeded(spark: SparkSession, folder: str, store_root: str | None,
+            tables=("training_example", "run_history")) -> ParquetStore:
+    """A store holding copies of the given accumulated tables."""
+    store = _store(spark, store_root)
+    _etl.seed_store(store, {t: read_table(spark, folder, t) for t in tables})
+    return store
+
+
+def risk_analysis(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Build the analysis and store it as table risk_analysis (replacing it)."""
+    store = _store(spark, store_root)
+    store.write(risk_analysis_rows(spark, folder), _etl.ANALYSIS, mode="overwrite")
+    return store.read(_etl.ANALYSIS)
+
+
+def stage_sources(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    return _etl.stage_sources(read_sources(spark, folder), _store(spark, store_root))
+
+
+def replicate_sources(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    source = _store(spark, None, "source-store")
+    _etl.stage_sources(read_sources(spark, folder), source)
+    return _etl.replicate_sources(source, _store(spark, store_root, "target-store"))
+
+
+def ensure_tables(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    store = _seeded(spark, folder, store_root)
+    _etl.stage_sources(read_sources(spark, folder), store)
+    return _etl.ensure_tables(store, _cfg(spark))
+
+
+def record_run(spark: SparkSession, folder: str, store_root: str | None = None,
+               process: str = _rules.ETL_PROCESS, status: str = _rules.STATUS_SUCCESS,
+               message: str | None = None, at=None) -> DataFrame:
+    store = _seeded(spark, folder, store_root, ("run_history",))
+    return _etl.record_run(store, process, status, message, at)
+
+
+def append_dataset(spark: SparkSession, folder: str, store_root: str | None = None,
+                   at=None, label: str | None = None) -> DataFrame:
+    """Append this run's examples and return the whole dataset afterwards."""
+    store = _seeded(spark, folder, store_root, ("training_example",))
+    _etl.append_dataset(store, training_dataset(spark, folder), at, label)
+    return _etl._dataset_table(store)
+
+
+def dataset_overwrite(spark: SparkSession, folder: str, store_root: str | None = None,
+                      at=None) -> DataFrame:
+    store = _seeded(spark, folder, store_root, ("training_example",))
+    return _etl.overwrite_dataset(store, training_dataset(spark, folder), at)
+
+
+def etl_run(spark: SparkSession, folder: str, store_root: str | None = None,
+            at=None, label: str | None = None) -> DataFrame:
+    """The whole ETL against a store holding the given dataset and history;
+    returns the examples this run appended."""
+    store = _seeded(spark, folder, store_root)
+    return _etl.run_etl(read_sources(spark, folder), store, at, label, _cfg(spark))
+
+
+def validation_run(spark: SparkSession, folder: str, store_root: str | None = None,
+                   at=None) -> DataFrame:
+    """Validation against staged sources and the given dataset and history
+    (the analysis table is rebuilt because the store lacks it)."""
+    store = _seeded(spark, folder, store_root)
+    _etl.stage_sources(read_sources(spark, folder), store)
+    return _validation.run_validation(store, at, cfg=_cfg(spark))
+
+
+def dataset_dedup(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    store = _store(spark, store_root)
+    store.write(examples.dataset_dedup(_examples(spark, folder)), "training_example_compact")
+    return store.read("training_example_compact")
+
+
+def dataset_json_check(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Failing examples; they are also written to a quarantine table."""
+    store = _store(spark, store_root)
+    checked = examples.json_problems(_examples(spark, folder))
+    store.write(checked.where("problem IS NOT NULL"), "training_example_quarantine")
+    return store.read("training_example_quarantine").select("id", "problem")
+
+
+def export_dataset_jsonl(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Write the dataset as JSON-lines files; return (id, line)."""
+    out = _store(spark, store_root).path("training_example_jsonl")
+    lines = examples.export_lines(_examples(spark, folder))
+    lines.select("line").write.mode("overwrite").text(out)
+    return lines
+
+
+def export_runs_json(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    out = _store(spark, store_root).path("latest_runs_json")
+    objs = history.runs_as_json(_history(spark, folder))
+    objs.select("json").coalesce(1).write.mode("overwrite").text(out)
+    return objs
+
+
+def quarantine_unreadable(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """List unreadable files and write the list as the quarantine table."""
+    store = _store(spark, store_root)
+    store.write(unreadable_files(spark, folder), "quarantined_files")
+    return store.read("quarantined_files")
+
+
+def load_workbooks(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Decode landed workbooks into typed staging tables, one per source;
+    unreadable files are reported in table ``unreadable_files``."""
+    from ..streaming.refresh import sources_from_workbooks
+    landed, cells = _landing(spark, folder)
+    store = _store(spark, store_root)
+    store.write(landing.unreadable_files(landed, cells), "unreadable_files")
+    src = sources_from_workbooks(landed, cells)
+    return _etl.stage_sources(src, store)
+
+
+def upsert_notice_snapshots(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Upsert all landed notice rows into the store's current notice table."""
+    landed, cells = _landing(spark, folder)
+    store = _store(spark, store_root)
+    incoming = landing.notice_rows_by_key(landed, cells)
+    current = store.read("notice_current") if store.exists("notice_current") else None
+    merged = landing.upsert_notices(current, incoming).checkpoint()
+    store.write(merged, "notice_current", mode="overwrite")
+    return store.read("notice_current").drop("snapshot_at")
+
+
+def landing_intake_stream(spark: SparkSession, folder: str, store_root: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    from ..streaming.intake import run_intake
+    store = _store(spark, store_root)
+    return run_intake(spark, folder, store, checkpoint or scratch_path(spark, "intake-progress"))
+
+
+def scheduled_refresh(spark: SparkSession, folder: str, store_root: str | None = None,
+                      checkpoint: str | None = None) -> DataFrame:
+    """Refresh from landed workbooks; returns the run history afterwards."""
+    from ..streaming.refresh import run_refresh
+    store = _seeded(spark, folder, store_root)
+    cells = read_table(spark, folder, "sheet_cell")
+    return run_refresh(spark, folder, cells, store,
+                       checkpoint or scratch_path(spark, "refresh-progress"), _cfg(spark))
+
+
+def reason_sentence_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the recall-reason sentence model."""
+    return _model.evaluate(_examples(spark, folder))
