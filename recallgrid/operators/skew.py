@@ -122,6 +122,12 @@ def _salted(df: DataFrame, hot: DataFrame, keys: list[str], role: str,
     return tagged.withColumn(SALT, F.explode(salts))
 
 
+def _plain_fanout_join(notice: DataFrame, inspection: DataFrame, company: DataFrame,
+                       keys: list[str], inspection_how: str) -> DataFrame:
+    """The join without salting (no key exceeds one task's share)."""
+    return notice.join(inspection, keys, inspection_how).join(company, keys, "left")
+
+
 def fanout_join(notice: DataFrame, inspection: DataFrame, company: DataFrame,
                 keys: list[str], cfg: SkewConfig, inspection_how: str = "left",
                 stats: DataFrame | None = None) -> DataFrame:
@@ -134,7 +140,13 @@ def fanout_join(notice: DataFrame, inspection: DataFrame, company: DataFrame,
     """
     if stats is None:
         stats = fanout_stats(notice, inspection, company, keys)
-    hot = hot_key_plan(stats, keys, cfg)
+    # The plan has at most ``max_hot_keys`` rows, so it is gathered once and
+    # shipped to every task as a literal table.
+    plan = hot_key_plan(stats, keys, cfg)
+    hot_rows = plan.collect()
+    if not hot_rows:
+        return _plain_fanout_join(notice, inspection, company, keys, inspection_how)
+    hot = notice.sparkSession.createDataFrame(hot_rows, plan.schema)
 
     n = _salted(notice, hot, keys, "n", spread_null_keys=True)
     i = _salted(inspection.withColumn(HIT_INSPECTION, F.lit(True)), hot, keys, "i") \
