@@ -14,6 +14,7 @@ import traceback
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions import rules
@@ -43,12 +44,25 @@ def staged_sources(store) -> RecallSources:
         company=store.read("company", schemas.COMPANY))
 
 
+DATASET_SCHEMA = T.StructType(
+    schemas.TRAINING_EXAMPLE.fields + [T.StructField(RUN_LABEL, T.StringType())])
+
+
+def conform(df: DataFrame, schema, name: str) -> DataFrame:
+    """``df`` with exactly ``schema``'s columns and types; a missing column
+    is an error (a source that lost a column must not load silently)."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"source {name} lacks columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def stage_sources(src: RecallSources, store) -> DataFrame:
     """Write the three sources as staging tables, replacing old copies;
     report row counts read back from the written tables."""
     spark = src.notice.sparkSession
     for name in SOURCE_TABLES:
-        store.write(getattr(src, name), name, mode="overwrite")
+        store.write(conform(getattr(src, name), schemas.SCHEMAS[name], name), name, mode="overwrite")
     counts = [(name, store.read(name).count()) for name in SOURCE_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
@@ -67,7 +81,7 @@ def replicate_sources(source_store, target_store) -> DataFrame:
 
 
 def _dataset_table(store) -> DataFrame:
-    return store.read(DATASET).select(*[f.name for f in schemas.TRAINING_EXAMPLE.fields])
+    return store.read(DATASET, DATASET_SCHEMA).select(*[f.name for f in schemas.TRAINING_EXAMPLE.fields])
 
 
 def ensure_tables(store, cfg: SkewConfig | None = None) -> DataFrame:
@@ -104,7 +118,7 @@ def record_run(store, process: str, status: str, message: str | None,
     """Append one run outcome with id = 1 + the greatest id; return it."""
     spark = store.spark
     at = run_time(at)
-    next_id = (_max_id(store.read(HISTORY)) if store.exists(HISTORY) else 0) + 1
+    next_id = (_max_id(store.read(HISTORY, schemas.RUN_HISTORY)) if store.exists(HISTORY) else 0) + 1
     row = spark.createDataFrame([(next_id, process, status, message, at)], schemas.RUN_HISTORY)
     store.write(row, HISTORY, mode="append")
     return row
@@ -129,7 +143,7 @@ def append_dataset(store, examples: DataFrame, at: dt.datetime | None = None,
     at = run_time(at)
     label = label or at.strftime("run-%Y%m%dT%H%M%S")
     if store.exists(DATASET):
-        current = store.read(DATASET)
+        current = store.read(DATASET, DATASET_SCHEMA)
         if RUN_LABEL in current.columns and current.where(F.col(RUN_LABEL) == F.lit(label)).limit(1).count():
             return current.where(F.col(RUN_LABEL) == F.lit(label)).drop(RUN_LABEL)
         start = _max_id(current) + 1
@@ -137,7 +151,7 @@ def append_dataset(store, examples: DataFrame, at: dt.datetime | None = None,
         start = 1
     stamped = stamp_examples(examples, at, start).withColumn(RUN_LABEL, F.lit(label))
     store.write(stamped, DATASET, mode="append", partition_by=[RUN_LABEL])
-    return store.read(DATASET).where(F.col(RUN_LABEL) == F.lit(label)).drop(RUN_LABEL)
+    return store.read(DATASET, DATASET_SCHEMA).where(F.col(RUN_LABEL) == F.lit(label)).drop(RUN_LABEL)
 
 
 def overwrite_dataset(store, examples: DataFrame, at: dt.datetime | None = None,
