@@ -126,7 +126,7 @@ def record_run(store, process: str, status: str, message: str | None,
 
 def stamp_examples(examples: DataFrame, at: dt.datetime, start_id: int) -> DataFrame:
     """Examples with dense ids from ``start_id`` and created/updated = ``at``."""
-    with_ids = with_dense_ids(examples, ["input_data", "output_text"], start=start_id)
+    with_ids = with_dense_ids(examples, start=start_id)
     ts = F.lit(at).cast("timestamp_ntz")
     return with_ids.select("id", "input_data", "output_text",
                            ts.alias("created_at"), ts.alias("updated_at"))

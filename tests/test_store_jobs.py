@@ -30,7 +30,7 @@ def store(spark):
 def test_dense_ids_are_exact(spark):
     df = spark.range(0, 5000).select((F.col("id") % 37).cast("string").alias("a"),
                                      F.lit("x").alias("b"))
-    out = ids.with_dense_ids(df, ["a", "b"], start=11, partitions=7)
+    out = ids.with_dense_ids(df.repartition(7, "a"), start=11)
     got = sorted(r.id for r in out.collect())
     assert got == list(range(11, 5011))
 
