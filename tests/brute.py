@@ -160,3 +160,97 @@ def _value(c):
     if kind == "b":
         return "true" if text in ("1", "TRUE", "true", "True") else "false"
     return text
+
+
+def _named_cells(folder: str):
+    """(source, file, column name, cell) for data cells of readable files."""
+    cells = records(load(folder, "sheet_cell"))
+    landed = {r[0]: r[1] for r in records(load(folder, "landed_file"))}
+    files = defaultdict(list)
+    for c in cells:
+        if c[1] == 1:
+            files[c[0]].append(c)
+    out = []
+    columns = set()
+    for fid, cs in files.items():
+        width = max(c[3] for c in cs)
+        head = {c[3]: c[6] for c in cs if c[2] == 1}
+        names, seen = {}, Counter()
+        for k in range(1, width + 1):
+            base = head.get(k) if head.get(k) is not None else f"Unnamed: {k - 1}"
+            n = seen[base]
+            seen[base] += 1
+            names[k] = base if n == 0 else f"{base}.{n}"
+            columns.add((landed.get(fid), names[k]))
+        for c in cs:
+            if c[2] > 1 and _value(c) is not None:
+                out.append((landed.get(fid), fid, names[c[3]], c))
+    return out, columns
+
+
+def infer_types(folder: str):
+    cells, columns = _named_cells(folder)
+    groups = defaultdict(list)
+    for src, _, name, c in cells:
+        groups[(src, name)].append(c)
+    out = {}
+    for key in columns:
+        cs = groups.get(key, [])
+        n = len(cs)
+        if n == 0:
+            t = "string"
+        elif all(c[4] == "b" for c in cs):
+            t = "boolean"
+        elif all(c[4] == "n" and c[5] for c in cs):
+            t = "timestamp"
+        elif all(c[4] == "n" and _is_long(c[6]) for c in cs):
+            t = "bigint"
+        elif all(c[4] == "n" for c in cs):
+            t = "double"
+        else:
+            t = "string"
+        out[key] = (t, n)
+    return out
+
+
+def _is_long(text):
+    import re
+    return bool(re.fullmatch(r"[+-]?[0-9]+", text or "")) and -2**63 <= int(text) < 2**63
+
+
+def drift(folder: str):
+    cells, _ = _named_cells(folder)
+    per_file = defaultdict(list)
+    for src, fid, name, c in cells:
+        per_file[(src, name, fid)].append(c)
+    classes = defaultdict(set)
+    files = defaultdict(set)
+    for (src, name, fid), cs in per_file.items():
+        if all(c[4] == "n" and c[5] for c in cs):
+            k = "date"
+        elif all(c[4] == "n" for c in cs):
+            k = "number"
+        elif all(c[4] == "b" for c in cs):
+            k = "boolean"
+        else:
+            k = "text"
+        classes[(src, name)].add(k)
+        files[(src, name)].add(fid)
+    return {key: (sorted(v), len(files[key])) for key, v in classes.items() if len(v) >= 2}
+
+
+def header_mismatch(folder: str):
+    from recallgrid.schemas import SOURCE_COLUMNS
+    cells = records(load(folder, "sheet_cell"))
+    landed = {r[0]: r[1] for r in records(load(folder, "landed_file"))}
+    readable = {c[0] for c in cells if c[1] == 1}
+    out = {}
+    for fid in readable:
+        heads = [c[6] for c in cells if c[0] == fid and c[1] == 1 and c[2] == 1 and c[6] is not None]
+        expected = SOURCE_COLUMNS.get(landed.get(fid), [])
+        missing = sorted(set(expected) - set(heads))
+        unexpected = sorted(set(heads) - set(expected))
+        repeated = sorted(h for h, n in Counter(heads).items() if n > 1)
+        if missing or unexpected or repeated:
+            out[fid] = (missing, unexpected, repeated)
+    return out

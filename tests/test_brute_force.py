@@ -97,3 +97,48 @@ def test_new_examples_excludes_held(spark, folder):
     cur = jobs.training_dataset(spark, folder)
     assert new.count() <= cur.count()
     assert new.select(F.col("output_text")).where(F.col("output_text").isNull()).count() == 0
+
+
+@pytest.fixture(params=["small", "odd", "large"])
+def any_folder(request, data_root):
+    name = {"small": "sf0.001", "odd": "odd", "large": "sf0.1"}[request.param]
+    return f"{data_root}/{name}"
+
+
+def test_infer_column_types(spark, any_folder):
+    got = {(r.source_name, r.column_name): (r.spark_type, r.non_null_cells)
+           for r in jobs.infer_column_types(spark, any_folder).collect()}
+    assert got == brute.infer_types(any_folder)
+
+
+def test_schema_drift(spark, any_folder):
+    got = {(r.source_name, r.column_name): (list(r.classes), r.files)
+           for r in jobs.schema_drift_columns(spark, any_folder).collect()}
+    assert got == brute.drift(any_folder)
+
+
+def test_header_mismatch(spark, any_folder):
+    got = {r.file_id: (list(r.missing), list(r.unexpected), list(r.repeated))
+           for r in jobs.header_mismatch_files(spark, any_folder).collect()}
+    assert got == brute.header_mismatch(any_folder)
+
+
+def test_upsert_is_idempotent_and_newest_wins(spark, medium):
+    from recallgrid.sources import landing
+    from recallgrid.sources.tables import read_table
+    landed = read_table(spark, medium, "landed_file")
+    cells = read_table(spark, medium, "sheet_cell")
+    rows = landing.notice_rows_by_key(landed, cells)
+    once = landing.upsert_notices(None, rows)
+    twice = landing.upsert_notices(once, rows)
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+    # A made-up newer snapshot of one key replaces only that key.
+    key = once.orderBy("doc_no", "doc_cycl").first()
+    newer = rows.where((F.col("doc_no") == key.doc_no) & (F.col("doc_cycl") == key.doc_cycl)).limit(1) \
+        .withColumn("file_id", F.lit(10_000).cast("long")) \
+        .withColumn("snapshot_at", F.lit("2026-12-31 00:00:00").cast("timestamp_ntz"))
+    after = {(r.doc_no, r.doc_cycl): (r.file_id, r.row_no) for r in landing.upsert_notices(once, newer).collect()}
+    before = {(r.doc_no, r.doc_cycl): (r.file_id, r.row_no) for r in once.collect()}
+    changed = [k for k in after if after[k] != before.get(k)]
+    assert changed == [(key.doc_no, key.doc_cycl)] and after[changed[0]][0] == 10_000
+    assert set(after) == set(before)
