@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (analysis, companies, dataset, examples, history, profiling,
+from ..operators import (analysis, companies, dataset, examples, history, profiling, trends,
                          quality, views)
 from ..operators.skew import SkewConfig
 from ..sources import landing, workbooks
@@ -425,3 +425,17 @@ def scheduled_refresh(spark: SparkSession, folder: str, store_root: str | None =
 def reason_sentence_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the recall-reason sentence model."""
     return _model.evaluate(_examples(spark, folder))
+
+
+# --- trends -----------------------------------------------------------------------------
+
+def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.date_format_profile(read_table(spark, folder, "notice"))
+
+
+def monthly_recall_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_recall_trend(read_sources(spark, folder))
+
+
+def recall_start_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.recall_start_lag(read_table(spark, folder, "notice"))

@@ -142,3 +142,33 @@ def test_upsert_is_idempotent_and_newest_wins(spark, medium):
     changed = [k for k in after if after[k] != before.get(k)]
     assert changed == [(key.doc_no, key.doc_cycl)] and after[changed[0]][0] == 10_000
     assert set(after) == set(before)
+
+
+def test_recall_start_lag(spark, folder):
+    import datetime as dt
+    import re
+    notice = brute.records(brute.load(folder, "notice"))
+
+    def parse(t):
+        if t is None:
+            return None
+        for shape, fmt in ((r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{8}", "%Y%m%d"),
+                           (r"\d{4}\.\d{2}\.\d{2}", "%Y.%m.%d"),
+                           (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S")):
+            if re.fullmatch(shape, t):
+                try:
+                    return dt.datetime.strptime(t, fmt).date()
+                except ValueError:
+                    return None
+        return None
+
+    lags = {}
+    for r in notice:
+        a, b = parse(r[11]), parse(r[13])
+        if a and b:
+            lags.setdefault(r[3], []).append((b - a).days)
+    got = {r.product_type: r for r in jobs.recall_start_lag(spark, folder).collect()}
+    assert set(got) == set(lags)
+    for k, v in lags.items():
+        assert got[k].notices == len(v) and got[k].max_days == max(v)
+        assert abs(got[k].mean_days - sum(v) / len(v)) < 1e-9
