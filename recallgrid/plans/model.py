@@ -3,8 +3,8 @@
 The sentence depends on fields the example input does not carry (the
 inspection item), so it is learned as a back-off table: for each input the
 most frequent sentence seen with the same inspection result and product
-type, else with the same inspection result, else the most frequent
-sentence overall.  Training is a pair of grouped counts with ``max_by``
+type, else with the same inspection result, else with a result of the same
+shape (digits masked), else the most frequent sentence overall.  Training is a pair of grouped counts with ``max_by``
 (partial aggregates, no per-key collections), and prediction is a chain
 of equi-joins, so both scale with the dataset.  Inputs are split by a hash
 of their canonical JSON, keeping every copy of an input on one side, and
@@ -21,7 +21,10 @@ from ..functions.jsontext import canonical_json
 
 RESULT_KEY = "검사결과"
 TYPE_KEY = "제품유형"
-LEVELS = [("result_type", ["_result", "_type"]), ("result", ["_result"])]
+# Back-off levels, most specific first.  ``_shape`` is the result text with
+# every digit replaced, so '33.266 mg/kg' and '4.1 mg/kg' share a shape.
+LEVELS = [("result_type", ["_result", "_type"]), ("result", ["_result"]),
+          ("shape_type", ["_shape", "_type"]), ("shape", ["_shape"])]
 
 
 def example_features(examples: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def example_features(examples: DataFrame) -> DataFrame:
         canonical_json(F.col("input_data")).alias("_input"),
         F.coalesce(F.try_variant_get(v, f"$['{RESULT_KEY}']", "string"), F.lit("")).alias("_result"),
         F.coalesce(F.try_variant_get(v, f"$['{TYPE_KEY}']", "string"), F.lit("")).alias("_type"),
-        F.col("output_text"))
+        F.col("output_text")).withColumn("_shape", F.regexp_replace(F.col("_result"), "[0-9]+", "9"))
 
 
 def split(features: DataFrame, test_fraction: float = 0.2, seed: int = 17):

@@ -129,8 +129,23 @@ def decode_files(files: DataFrame) -> DataFrame:
     return files.select("file_id", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
-def landed_file_contents(spark, landed: DataFrame) -> DataFrame:
-    """``landed`` joined with the bytes at each uri (binary file source)."""
-    paths = [r.uri for r in landed.select("uri").distinct().collect()]
-    raw = spark.read.format("binaryFile").load(paths).select(F.col("path").alias("uri"), "content")
-    return landed.join(raw, "uri")
+def landed_file_contents(spark, landed: DataFrame, landing_root: str) -> DataFrame:
+    """``landed`` joined with the bytes of its files under ``landing_root``.
+
+    The binary file source lists the landing folder on the executors'
+    storage; only files recorded in ``landed`` are kept (joined on uri).
+    """
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.xlsx").load(landing_root) \
+        .select(_same_file(F.col("path")).alias("_file"), "content")
+    return landed.withColumn("_file", _same_file(F.col("uri"))).join(raw, "_file").drop("_file")
+
+
+def _same_file(uri):
+    """One spelling per local file uri ('file:///x' and 'file:/x' agree)."""
+    return F.regexp_replace(uri, "^file:/+", "file:/")
+
+
+def ingest_landed_files(spark, landed: DataFrame, landing_root: str) -> DataFrame:
+    """Cells of every landed workbook (with ``error`` set for undecodable files)."""
+    return decode_files(landed_file_contents(spark, landed, landing_root))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
@@ -11,7 +12,9 @@ from recallgrid.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="warehouse-", dir="/tmp")
+    session = build_session("local[4]", shuffle_partitions=8,
+                            extra_conf={"spark.sql.warehouse.dir": warehouse})
     yield session
     session.stop()
 

@@ -128,3 +128,21 @@ def test_examples_parse_to_eight_keys(spark, small):
     expected = sorted(k for k, _ in INPUT_KEYS)
     for r in ex.collect():
         assert sorted(json.loads(r.input_data)) == expected
+
+
+def test_catalog_store_round_trip(spark, small):
+    from recallgrid.sources.stores import CatalogStore
+    store = CatalogStore(spark, "recall_test")
+    etl.stage_sources(read_sources(spark, small), store)
+    report = {r.table_name: (r.existed, r.row_count) for r in etl.ensure_tables(store).collect()}
+    assert report["risk_analysis"] == (False, analysis.risk_analysis(read_sources(spark, small)).count())
+    etl.record_run(store, rules.ETL_PROCESS, rules.STATUS_SUCCESS, None, T1)
+    etl.record_run(store, rules.ETL_PROCESS, rules.STATUS_SUCCESS, None, T2)
+    assert [r.id for r in store.read("run_history").orderBy("id").collect()] == [1, 2]
+
+
+def test_sentence_model_beats_baseline(spark, medium):
+    from recallgrid.plans import jobs
+    row = jobs.reason_sentence_model(spark, medium).first()
+    assert row.test_examples > 0
+    assert row.model_accuracy > row.baseline_accuracy

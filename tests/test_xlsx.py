@@ -70,3 +70,18 @@ def test_decode_and_read_rows(spark):
                        "mnftr_ymd": "2023-07-16", "doc_no.1": "true"}
     assert rows[3] == {"doc_no": None, "doc_cycl": None, "prdct_nm": None, "mnftr_ymd": None,
                        "doc_no.1": None}
+
+
+def test_ingest_from_landing_folder(spark):
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    os.makedirs(f"{root}/위해상품")
+    path = f"{root}/위해상품/a.xlsx"
+    with open(path, "wb") as fh:
+        fh.write(make_workbook())
+    from recallgrid.sources.xlsx import ingest_landed_files
+    landed = spark.createDataFrame([(1, "위해상품", f"file://{path}")], "file_id long, source_name string, uri string")
+    cells = ingest_landed_files(spark, landed, root)
+    # Twelve stored cells on the first sheet and one on the notes sheet.
+    assert cells.where("error IS NULL").count() == 13
