@@ -61,7 +61,7 @@ class CatalogStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def read(self, name: str, schema=None) -> DataFrame:
         return self.spark.table(self.path(name))

@@ -254,3 +254,36 @@ def header_mismatch(folder: str):
         if missing or unexpected or repeated:
             out[fid] = (missing, unexpected, repeated)
     return out
+
+
+CANDIDATE_COLUMNS = ["product_name", "country", "inspection_item", "inspection_result", "recall_action",
+                     "risk_grade", "product_type", "manufactured_on", "shelf_life", "company_type"]
+
+
+def folded_groups_min(rows, key_cols):
+    """Group rows (dicts) by folded values of key_cols; min spelling per column."""
+    groups = defaultdict(list)
+    for r in rows:
+        groups[tuple(fold_text_value(r[c]) for c in key_cols)].append(r)
+    out = []
+    for rs in groups.values():
+        out.append(tuple(min((r[c] for r in rs if r[c] is not None), default=None) for c in key_cols))
+    return sorted(out, key=repr)
+
+
+def fold_groups(folder: str):
+    notice = load(folder, "notice")
+    company = load(folder, "company")
+    cols = {"notice.prdct_type_nm": notice["prdct_type_nm"], "notice.plor_nm": notice["plor_nm"],
+            "notice.prdct_nm": notice["prdct_nm"], "company.bzenty_nm": company["bzenty_nm"]}
+    out = {}
+    for name, series in cols.items():
+        counts = Counter(v for v in series if v is not None and not (isinstance(v, float) and pd.isna(v)))
+        groups = defaultdict(list)
+        for v, n in counts.items():
+            groups[fold_text_value(v)].append((v, n))
+        for vs in groups.values():
+            if len(vs) >= 2:
+                spellings = sorted(v for v, _ in vs)
+                out[(name, spellings[0])] = (spellings, sum(n for _, n in vs))
+    return out

@@ -172,3 +172,47 @@ def test_recall_start_lag(spark, folder):
     for k, v in lags.items():
         assert got[k].notices == len(v) and got[k].max_days == max(v)
         assert abs(got[k].mean_days - sum(v) / len(v)) < 1e-9
+
+
+def test_folded_candidates(spark, folder):
+    exact = [r.asDict() for r in jobs.dataset_candidates(spark, folder).collect()]
+    want = brute.folded_groups_min(exact, brute.CANDIDATE_COLUMNS)
+    got = sorted((tuple(r) for r in jobs.dataset_candidates_folded(spark, folder).collect()), key=repr)
+    assert got == want
+
+
+def test_folded_hazard_by_type(spark, folder):
+    from collections import defaultdict
+    from recallgrid.functions.folding import fold_text_value
+    sums = defaultdict(lambda: [None, 0, 0])
+    for r in jobs.hazard_by_type(spark, folder).collect():
+        s = sums[fold_text_value(r.product_type)]
+        s[0] = r.product_type if s[0] is None else min(s[0], r.product_type)
+        s[1] += r.total_count
+        s[2] += r.hazard_count
+    want = sorted((tuple(v) for v in sums.values()), key=repr)
+    got = sorted((tuple(r) for r in jobs.hazard_by_type_folded(spark, folder).collect()), key=repr)
+    assert got == want
+
+
+def test_fold_groups(spark, folder):
+    got = {(r.column_name, r.representative): (list(r.spellings), r.rows)
+           for r in jobs.fold_groups(spark, folder).collect()}
+    assert got == brute.fold_groups(folder)
+
+
+def test_new_examples_brute(spark, folder):
+    held = {(brute.canonical(r[1]), r[2]) for r in brute.records(brute.load(folder, "training_example"))}
+    current = [tuple(r) for r in jobs.training_dataset(spark, folder).collect()]
+    want = sorted((r for r in current if (brute.canonical(r[0]), r[1]) not in held), key=repr)
+    got = sorted((tuple(r) for r in jobs.new_examples(spark, folder).collect()), key=repr)
+    assert got == want
+
+
+def test_failure_reason_first_line(spark):
+    from recallgrid.operators.history import first_line
+    # Made-up error texts.
+    texts = ["Traceback\r\nline two", "one line\r", "a\nb\nc", None, "\nstarts with break"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.f for r in df.select(first_line(F.col("t")).alias("f")).collect()]
+    assert got == ["Traceback", "one line\r", "a", None, ""]
