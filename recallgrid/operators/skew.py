@@ -38,6 +38,10 @@ class SkewConfig:
     rows_per_task: int = 2_000_000
     max_hot_keys: int = 1024
     max_buckets: int = 1024
+    # Share of inspection and company rows counted to find hot keys.  A key
+    # worth splitting has millions of rows, so a 1% sample finds it; the
+    # estimate only shapes the plan, never the result.
+    sample_fraction: float = 0.01
 
     @staticmethod
     def from_session(spark) -> "SkewConfig":
@@ -46,6 +50,7 @@ class SkewConfig:
             rows_per_task=int(get("recallgrid.skew.rowsPerTask", "2000000")),
             max_hot_keys=int(get("recallgrid.skew.maxHotKeys", "1024")),
             max_buckets=int(get("recallgrid.skew.maxBuckets", "1024")),
+            sample_fraction=float(get("recallgrid.skew.sampleFraction", "0.01")),
         )
 
 
@@ -78,6 +83,27 @@ def fanout_stats(notice: DataFrame, inspection: DataFrame, company: DataFrame,
         * F.greatest(F.col("companies"), F.lit(1)))
 
 
+def estimated_stats(notice: DataFrame, inspection: DataFrame, company: DataFrame,
+                    keys: list[str], fraction: float, seed: int = 7) -> DataFrame:
+    """``fanout_stats`` with inspection and company rows counted on a sample
+    and scaled up.  A sampled count is positive only if the key truly has
+    such rows, which keeps the bucket plan valid."""
+    if fraction >= 1.0:
+        return fanout_stats(notice, inspection, company, keys)
+    scale = F.lit(1.0 / fraction)
+    n = notice.where(F.col(keys[0]).isNotNull()).groupBy(*keys) \
+        .agg(F.count(F.lit(1)).alias("notice_rows"))
+    i = key_counts(inspection.sample(fraction, seed), keys, "inspections")
+    c = key_counts(company.sample(fraction, seed), keys, "companies")
+    stats = n.join(i, keys, "left").join(c, keys, "left") \
+        .withColumn("inspections", F.ceil(F.coalesce("inspections", F.lit(0)) * scale).cast("long")) \
+        .withColumn("companies", F.ceil(F.coalesce("companies", F.lit(0)) * scale).cast("long"))
+    return stats.withColumn(
+        "analysis_rows",
+        F.col("notice_rows") * F.greatest(F.col("inspections"), F.lit(1))
+        * F.greatest(F.col("companies"), F.lit(1)))
+
+
 def hot_key_plan(stats: DataFrame, keys: list[str], cfg: SkewConfig) -> DataFrame:
     """At most ``cfg.max_hot_keys`` keys whose work exceeds one task.
 
@@ -139,7 +165,7 @@ def fanout_join(notice: DataFrame, inspection: DataFrame, company: DataFrame,
     columns (key columns of those two sides are not repeated).
     """
     if stats is None:
-        stats = fanout_stats(notice, inspection, company, keys)
+        stats = estimated_stats(notice, inspection, company, keys, cfg.sample_fraction)
     # The plan has at most ``max_hot_keys`` rows, so it is gathered once and
     # shipped to every task as a literal table.
     plan = hot_key_plan(stats, keys, cfg)
