@@ -42,6 +42,16 @@ def _fold_udf(texts: pd.Series) -> pd.Series:
 
 
 def fold_key(text: Column | str) -> Column:
-    """Column of folding keys for ``text``."""
+    """Column of folding keys for ``text``.
+
+    For pure ASCII text the decomposition and mark removal change nothing
+    and case folding is lower-casing, so the key is computed in the JVM;
+    only text with other characters goes to the Python function.  Both
+    paths give the same key for the same text.
+    """
     col = F.col(text) if isinstance(text, str) else text
-    return _fold_udf(col)
+    is_ascii = col.rlike("^[\\x00-\\x7F]*$")
+    ascii_key = F.regexp_replace(F.lower(col), " +$", "")
+    # Python functions are evaluated for every row of their batch, so ASCII
+    # rows hand it NULL, which costs nothing to fold.
+    return F.when(is_ascii, ascii_key).otherwise(_fold_udf(F.when(~is_ascii, col)))

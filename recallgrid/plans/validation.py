@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..operators import quality
 from ..operators.skew import SkewConfig
+from ..session import checkpoint_root
 from .etl import ANALYSIS, DATASET, SOURCE_TABLES, _dataset_table, ensure_tables, record_run, run_time
 
 REPORT = "validation_report"
@@ -28,13 +29,25 @@ def _long(c):
 
 def findings(tables: dict[str, DataFrame], analysis: DataFrame) -> DataFrame:
     """All findings (check, subject, metric, value, severity) of one run."""
+    checkpoint_root(analysis.sparkSession)
     parts = []
     for name, df in tables.items():
         parts.append(df.agg(F.count(F.lit(1)).alias("value")).select(
             F.lit("row_count").alias("check"), F.lit(name).alias("subject"),
             F.lit("rows").alias("metric"), _long("value").alias("value"),
             F.lit("info").alias("severity")))
-    by_type = quality.hazard_by_type(analysis).select(
+    # One pass over the analysis gives a small (type, grade) summary from
+    # which the type, NULL, grade and invalid-grade findings are derived;
+    # it is checkpointed so those four findings do not rescan the table.
+    bad_grade = F.coalesce(~F.col("risk_grade").isin(rules.ALLOWED_GRADES), F.lit(False))
+    summary = analysis.groupBy("product_type", "risk_grade").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("is_hazard").cast("long")).alias("hazards"),
+        *[F.sum(F.col(c).isNull().cast("long")).alias(name)
+          for name, c in quality.ANALYSIS_NULL_COLUMNS.items()],
+        F.sum(bad_grade.cast("long")).alias("invalid")).checkpoint()
+    by_type = summary.groupBy("product_type").agg(
+        F.sum("rows").alias("total_count"), F.sum("hazards").alias("hazard_count")).select(
         F.col("product_type").alias("subject"),
         F.expr("stack(2, 'total_count', total_count, 'hazard_count', hazard_count) AS (metric, value)"))
     parts.append(by_type.select(F.lit("hazard_by_type").alias("check"), "subject", "metric",
@@ -45,18 +58,20 @@ def findings(tables: dict[str, DataFrame], analysis: DataFrame) -> DataFrame:
     parts.append(dups.select(F.lit("duplicate_keys").alias("check"), subject.alias("subject"),
                              F.lit("dup_count").alias("metric"), _long("dup_count").alias("value"),
                              F.lit("warn").alias("severity")))
-    nulls = quality.null_profile(analysis, quality.ANALYSIS_NULL_COLUMNS)
-    # Three NULL counts and the total come from one pass, then unpivot.
-    cols = ["total_rows"] + list(quality.ANALYSIS_NULL_COLUMNS)
+    names = list(quality.ANALYSIS_NULL_COLUMNS)
+    # On an empty table the total is 0 and the NULL counts are NULL.
+    nulls = summary.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"),
+                        *[F.sum(n).alias(n) for n in names])
+    cols = ["total_rows"] + names
     stacked = nulls.select(F.expr(
         "stack(4, " + ", ".join(f"'{c}', {c}" for c in cols) + ") AS (metric, value)"))
     parts.append(stacked.select(F.lit("null_values").alias("check"), F.lit(ANALYSIS).alias("subject"),
                                 "metric", _long("value").alias("value"), F.lit("info").alias("severity")))
-    grades = quality.grade_distribution(analysis)
+    grades = summary.groupBy("risk_grade").agg(F.sum("rows").alias("row_count"))
     parts.append(grades.select(F.lit("grade_distribution").alias("check"), F.col("risk_grade").alias("subject"),
                                F.lit("row_count").alias("metric"), _long("row_count").alias("value"),
                                F.lit("info").alias("severity")))
-    invalid = quality.invalid_grade_count(analysis)
+    invalid = summary.agg(F.coalesce(F.sum("invalid"), F.lit(0)).alias("invalid_count"))
     parts.append(invalid.select(
         F.lit("invalid_grades").alias("check"), F.lit(ANALYSIS).alias("subject"),
         F.lit("invalid_count").alias("metric"), _long("invalid_count").alias("value"),

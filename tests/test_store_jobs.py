@@ -146,3 +146,30 @@ def test_sentence_model_beats_baseline(spark, medium):
     row = jobs.reason_sentence_model(spark, medium).first()
     assert row.test_examples > 0
     assert row.model_accuracy > row.baseline_accuracy
+
+
+def test_validation_findings_equal_single_checks(spark, store, odd):
+    from recallgrid.operators import quality
+    src = read_sources(spark, odd)
+    etl.stage_sources(src, store)
+    out = validation.run_validation(store, T1)
+    got = {(r.check, r.subject, r.metric): r.value for r in out.collect()}
+    a = store.read("risk_analysis")
+    want = {}
+    for name in ("notice", "inspection", "company"):
+        want[("row_count", name, "rows")] = getattr(src, name).count()
+    want[("row_count", "risk_analysis", "rows")] = a.count()
+    want[("row_count", "training_example", "rows")] = 0
+    for r in quality.hazard_by_type(a).collect():
+        want[("hazard_by_type", r.product_type, "total_count")] = r.total_count
+        want[("hazard_by_type", r.product_type, "hazard_count")] = r.hazard_count
+    for r in quality.duplicate_keys(a).collect():
+        subject = f"{r.doc_no if r.doc_no is not None else 'NULL'}/{r.doc_cycl if r.doc_cycl is not None else 'NULL'}"
+        want[("duplicate_keys", subject, "dup_count")] = r.dup_count
+    prof = quality.null_profile(a, quality.ANALYSIS_NULL_COLUMNS).first().asDict()
+    for k, v in prof.items():
+        want[("null_values", "risk_analysis", k)] = v
+    for r in quality.grade_distribution(a).collect():
+        want[("grade_distribution", r.risk_grade, "row_count")] = r.row_count
+    want[("invalid_grades", "risk_analysis", "invalid_count")] = quality.invalid_grade_count(a).first()[0]
+    assert got == want
