@@ -37,8 +37,17 @@ def fold_text_value(text: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def _fold_udf(texts: pd.Series) -> pd.Series:
     # Values repeat heavily (types, countries), so fold each distinct one once.
-    uniques = {v: fold_text_value(v) for v in pd.unique(texts.dropna())}
-    return texts.map(uniques, na_action="ignore")
+    values = texts.tolist()
+    keys: dict[str, str | None] = {}
+    out = []
+    for v in values:
+        if v is None or v != v:
+            out.append(None)
+            continue
+        if v not in keys:
+            keys[v] = fold_text_value(v)
+        out.append(keys[v])
+    return pd.Series(out, dtype=object)
 
 
 def fold_key(text: Column | str) -> Column:

@@ -39,15 +39,17 @@ def _node_label():
                     F.coalesce(F.col("doc_cycl").cast("string"), F.lit("NULL")))
 
 
-def repeat_offender_components(company: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def repeat_offender_components(company: DataFrame) -> DataFrame:
     """Connected sets of notices linked through shared registration numbers.
 
     Min-label propagation over the bipartite notice/registration graph: a
     number takes the least label of its notices, a notice the least label
-    of its numbers, until nothing changes.  No notice pairs are formed, so a
-    number shared by very many notices costs one partial aggregate, not a
-    quadratic edge list.  Labels are checkpointed to the shared checkpoint
-    folder to keep lineage short.
+    of its numbers, and then jumps to the label of its label (pointer
+    jumping, so long chains settle in logarithmically many rounds).  Rounds
+    repeat until no label changes.  No notice pairs are formed, so a number
+    shared by very many notices costs one partial aggregate, not a quadratic
+    edge list.  Each round's labels are checkpointed to the shared
+    checkpoint folder, keeping lineage short and rounds restartable.
     """
     spark = company.sparkSession
     checkpoint_root(spark)
@@ -55,19 +57,19 @@ def repeat_offender_components(company: DataFrame, checkpoint_every: int = 1) ->
     nodes = rows.select("node", "doc_no", "doc_cycl").distinct()
     edges = rows.select("node", "reg_no").distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("comp")).checkpoint()
-    iteration = 0
     while True:
-        iteration += 1
         reg_min = edges.join(labels, "node").groupBy("reg_no").agg(F.min("comp").alias("rc"))
         node_min = edges.join(reg_min, "reg_no").groupBy("node").agg(F.min("rc").alias("nc"))
-        updated = labels.join(node_min, "node", "left").select(
-            "node",
-            F.least(F.col("comp"), F.coalesce(F.col("nc"), F.col("comp"))).alias("comp"),
-            (F.col("nc") < F.col("comp")).alias("_changed"))
-        updated = updated.checkpoint() if iteration % checkpoint_every == 0 else updated.cache()
-        changed = updated.where(F.col("_changed")).limit(1).count()
+        stepped = labels.join(node_min, "node", "left").select(
+            "node", F.col("comp").alias("old"),
+            F.least(F.col("comp"), F.coalesce(F.col("nc"), F.col("comp"))).alias("comp"))
+        parent = labels.select(F.col("node").alias("comp"), F.col("comp").alias("pc"))
+        jumped = stepped.join(parent, "comp", "left").select(
+            "node", "old", F.least(F.col("comp"), F.coalesce(F.col("pc"), F.col("comp"))).alias("comp"))
+        updated = jumped.select("node", "comp", (F.col("comp") < F.col("old")).alias("_changed")) \
+            .checkpoint()
         labels = updated.select("node", "comp")
-        if changed == 0:
+        if updated.where(F.col("_changed")).limit(1).count() == 0:
             break
     sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("component_size"))
     return nodes.join(labels, "node").join(sizes, "comp") \

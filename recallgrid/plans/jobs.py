@@ -394,6 +394,13 @@ def load_workbooks(spark: SparkSession, folder: str, store_root: str | None = No
     return _etl.stage_sources(src, store)
 
 
+def workbook_rows_staged(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Decoded workbook rows, after writing the unreadable-file report and
+    one staging table per source to the store."""
+    load_workbooks(spark, folder, store_root)
+    return workbook_rows(spark, folder)
+
+
 def upsert_notice_snapshots(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Upsert all landed notice rows into the store's current notice table."""
     landed, cells = _landing(spark, folder)

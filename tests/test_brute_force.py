@@ -216,3 +216,22 @@ def test_failure_reason_first_line(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.f for r in df.select(first_line(F.col("t")).alias("f")).collect()]
     assert got == ["Traceback", "one line\r", "a", None, ""]
+
+
+def test_components_on_long_chain(spark):
+    from recallgrid.operators.companies import repeat_offender_components
+    from recallgrid import schemas
+    # Made-up chain: notice k shares a registration number with notice k+1,
+    # listed in shuffled order, plus one isolated notice.
+    n = 40
+    rows = []
+    for k in range(n - 1):
+        rows.append((f"D{(k * 7) % n:03d}", 1, "제조", "x", f"R-{k}", None))
+        rows.append((f"D{((k + 1) * 7) % n:03d}", 1, "제조", "x", f"R{k}", None))
+    rows.append(("Z", 2, None, None, "999", None))
+    comp = spark.createDataFrame(rows, schemas.COMPANY)
+    got = {(r.doc_no, r.doc_cycl): (r.component, r.component_size)
+           for r in repeat_offender_components(comp).collect()}
+    assert got[("Z", 2)] == ("Z/2", 1)
+    chain = {k: v for k, v in got.items() if k[0] != "Z"}
+    assert len(chain) == n and set(chain.values()) == {("D000/1", n)}
