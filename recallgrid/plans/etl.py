@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +64,16 @@ def stage_sources(src: RecallSources, store) -> DataFrame:
     spark = src.notice.sparkSession
     for name in SOURCE_TABLES:
         store.write(conform(getattr(src, name), schemas.SCHEMAS[name], name), name, mode="overwrite")
-    counts = [(name, store.read(name).count()) for name in SOURCE_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count long")
+    return _row_counts(spark, {name: store.read(name) for name in SOURCE_TABLES})
+
+
+def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) of several tables, counted in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables.items()]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    return spark.createDataFrame([(r.table_name, r.row_count) for r in rows],
+                                 "table_name string, row_count long")
 
 
 def replicate_sources(source_store, target_store) -> DataFrame:
@@ -103,9 +112,11 @@ def ensure_tables(store, cfg: SkewConfig | None = None) -> DataFrame:
     if not existed:
         store.write(analysis.risk_analysis(staged_sources(store), cfg), ANALYSIS, mode="overwrite")
     report.append((ANALYSIS, existed))
-    counts = [(name, ex, (_dataset_table(store) if name == DATASET else store.read(name)).count())
-              for name, ex in report]
-    return spark.createDataFrame(counts, "table_name string, existed boolean, row_count long")
+    counts = {r.table_name: r.row_count for r in _row_counts(spark, {
+        name: (_dataset_table(store) if name == DATASET else store.read(name)) for name, _ in report
+    }).collect()}
+    return spark.createDataFrame([(name, ex, counts[name]) for name, ex in report],
+                                 "table_name string, existed boolean, row_count long")
 
 
 def _max_id(df: DataFrame) -> int:
@@ -144,9 +155,12 @@ def append_dataset(store, examples: DataFrame, at: dt.datetime | None = None,
     label = label or at.strftime("run-%Y%m%dT%H%M%S")
     if store.exists(DATASET):
         current = store.read(DATASET, DATASET_SCHEMA)
-        if RUN_LABEL in current.columns and current.where(F.col(RUN_LABEL) == F.lit(label)).limit(1).count():
+        # One pass answers both: is this label applied, and the greatest id.
+        seen = current.agg(F.max("id").alias("top"),
+                           F.max((F.col(RUN_LABEL) == F.lit(label)).cast("int")).alias("applied")).first()
+        if seen.applied:
             return current.where(F.col(RUN_LABEL) == F.lit(label)).drop(RUN_LABEL)
-        start = _max_id(current) + 1
+        start = (seen.top or 0) + 1
     else:
         start = 1
     stamped = stamp_examples(examples, at, start).withColumn(RUN_LABEL, F.lit(label))
