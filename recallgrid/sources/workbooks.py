@@ -56,6 +56,19 @@ def cell_value(kind: Column | None = None, is_date: Column | None = None,
             .otherwise(text))
 
 
+def normalize_nulls(df: DataFrame, na_tokens: list[str] = NA_TOKENS) -> DataFrame:
+    """NaN in floating columns and NA tokens in text columns become NULL."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() in ("double", "float"):
+            c = F.when(~F.isnan(c), c)
+        elif f.dataType.typeName() == "string":
+            c = F.when(~c.isin(na_tokens), c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 def header_names(cells: DataFrame) -> DataFrame:
     """(file_id, col_no, column_name) for every column of every readable file.
 

@@ -21,6 +21,7 @@ from ..plans.validation import run_validation
 from ..sources.landing import latest_snapshot_per_source
 from ..sources.tables import RecallSources
 from ..sources.workbooks import workbook_rows
+from ..sources.xlsx import ingest_landed_files
 from .intake import read_landing_stream
 
 
@@ -48,11 +49,15 @@ def sources_from_workbooks(landed: DataFrame, cells: DataFrame) -> RecallSources
     return RecallSources(**tables)
 
 
-def run_refresh(spark: SparkSession, landing_folder: str, cells: DataFrame, store,
+def run_refresh(spark: SparkSession, landing_folder: str, cells: DataFrame | None, store,
                 checkpoint: str, cfg: SkewConfig | None = None,
-                clock=None) -> DataFrame:
+                clock=None, files_root: str | None = None) -> DataFrame:
     """Process every batch of newly landed files available now; returns the
-    run history of the store."""
+    run history of the store.
+
+    ``cells`` holds the decoded cells of the landed files; when it is None
+    the workbooks under ``files_root`` are decoded on the executors.
+    """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +65,11 @@ def run_refresh(spark: SparkSession, landing_folder: str, cells: DataFrame, stor
             return
         landed = spark.read.schema(schemas.LANDED_FILE) \
             .option("pathGlobFilter", "landed_file*.parquet").parquet(landing_folder)
-        src = sources_from_workbooks(landed, cells)
+        decoded = cells
+        if decoded is None:
+            decoded = ingest_landed_files(spark, landed, files_root) \
+                .where(F.col("error").isNull()).drop("error")
+        src = sources_from_workbooks(landed, decoded)
         try:
             run_etl(src, store, clock(), label=f"refresh-{batch_id}", cfg=cfg)
         except Exception:

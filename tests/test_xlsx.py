@@ -85,3 +85,36 @@ def test_ingest_from_landing_folder(spark):
     cells = ingest_landed_files(spark, landed, root)
     # Twelve stored cells on the first sheet and one on the notes sheet.
     assert cells.where("error IS NULL").count() == 13
+
+
+def test_normalize_nulls(spark):
+    from recallgrid.sources.workbooks import normalize_nulls
+    df = spark.createDataFrame([(float("nan"), "N/A", "-"), (1.5, "x", None)], "a double, b string, c string")
+    assert [tuple(r) for r in normalize_nulls(df).collect()] == [(None, None, "-"), (1.5, "x", None)]
+
+
+def test_refresh_from_raw_workbooks(spark):
+    import os
+    import tempfile
+    from recallgrid.sources.stores import ParquetStore
+    from recallgrid.streaming.refresh import run_refresh
+    root = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    path = f"{root}/a.xlsx"
+    with open(path, "wb") as fh:
+        fh.write(make_workbook())
+    landed = spark.createDataFrame(
+        [(1, "위해상품", f"file://{path}", None, None, None, None)],
+        "file_id long, source_name string, uri string, snapshot_at timestamp_ntz, "
+        "landed_at timestamp_ntz, byte_size long, content_sha256 string")
+    landed.coalesce(1).write.parquet(f"{root}/staging")
+    import glob
+    import shutil
+    for i, part in enumerate(glob.glob(f"{root}/staging/*.parquet")):
+        shutil.copy(part, f"{root}/landed_file-{i}.parquet")
+    store = ParquetStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    hist = run_refresh(spark, root, None, store, tempfile.mkdtemp(prefix="progress-", dir="/tmp"),
+                       files_root=root)
+    statuses = sorted(r.process_name for r in hist.collect())
+    assert len(statuses) == 2
+    assert store.read("notice").count() == 2
+    assert os.path.exists(path)
