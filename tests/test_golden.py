@@ -72,9 +72,11 @@ def test_training_sentences(spark):
     for r in ex:
         obj = json.loads(r.input_data)
         assert len(obj) == 8
-    got = {}
-    for c, e in zip(cands.collect(), dataset.training_examples(cands).collect()):
-        got[(c.inspection_item, c.inspection_result)] = e.output_text
+    from pyspark.sql import functions as F
+    from recallgrid.functions import rules
+    sentences = cands.select("inspection_item", "inspection_result", rules.recall_reason(
+        F.col("inspection_item"), F.col("inspection_result"), F.col("recall_action")).alias("o"))
+    got = {(r.inspection_item, r.inspection_result): r.o for r in sentences.collect()}
     for key, sentence in EXPECTED_SENTENCES.items():
         assert got[key] == sentence, key
 
