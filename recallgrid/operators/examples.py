@@ -95,11 +95,13 @@ def export_lines(examples: DataFrame) -> DataFrame:
     return examples.select("id", F.to_json(obj, {"ignoreNullFields": "false"}).alias("line"))
 
 
-def approx_distinct_examples(examples: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_distinct_examples(examples: DataFrame, rsd: float = 0.008) -> DataFrame:
     """Estimated number of distinct (input, output) text pairs, exact rows.
 
-    HyperLogLog++ keeps a fixed-size sketch per partition; at ``rsd`` 0.4%
-    a 2% error is five standard errors away.
+    HyperLogLog++ keeps a fixed-size sketch per partition.  ``rsd`` 0.008
+    selects 2^15 registers, a standard error of about 0.57%, so a 2% error
+    is about 3.5 standard errors away; smaller values buy little accuracy
+    for a much larger sketch.
     """
     pair = F.struct(F.col("input_data"), F.col("output_text"))
     return examples.agg(F.approx_count_distinct(pair, rsd).cast("double").alias("distinct_estimate"),
