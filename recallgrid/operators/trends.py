@@ -48,3 +48,29 @@ def recall_start_lag(notice: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.avg("lag_days").alias("mean_days"),
         F.percentile_approx("lag_days", 0.5, accuracy).alias("median_days"),
         F.max("lag_days").alias("max_days"))
+
+
+# Grades from most to least severe.
+SEVERITY = ["위험", "주의", "관심", "정상"]
+
+
+def grade_transitions(notice: DataFrame) -> DataFrame:
+    """How the risk grade moves between consecutive cycles of one notice.
+
+    Each (doc_no, doc_cycl) takes its most severe grade over its rows; each
+    pair of consecutive cycles of a notice number is one transition
+    (from_grade, to_grade).  The window is partitioned by notice number,
+    which holds only a few cycles, so no partition grows with the data.
+    """
+    from pyspark.sql import Window
+    from ..functions import rules
+    rank = F.array_position(F.array(*[F.lit(g) for g in SEVERITY]),
+                            rules.risk_grade(F.col("rtrvl_rsn_cd")))
+    per_cycle = notice.where(F.col("doc_no").isNotNull() & F.col("doc_cycl").isNotNull()) \
+        .groupBy("doc_no", "doc_cycl").agg(F.min(rank).alias("_rank"))
+    w = Window.partitionBy("doc_no").orderBy("doc_cycl")
+    pairs = per_cycle.withColumn("_prev", F.lag("_rank").over(w)).where(F.col("_prev").isNotNull())
+    grade = F.array(*[F.lit(g) for g in SEVERITY])
+    return pairs.groupBy(F.element_at(grade, F.col("_prev").cast("int")).alias("from_grade"),
+                         F.element_at(grade, F.col("_rank").cast("int")).alias("to_grade")) \
+        .agg(F.count(F.lit(1)).alias("pairs"))

@@ -512,3 +512,8 @@ def monthly_recall_trend(spark: SparkSession, folder: str) -> DataFrame:
 def recall_start_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per product type: days from report to recall start."""
     return trends.recall_start_lag(read_table(spark, folder, "notice"))
+
+
+def grade_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How the risk grade moves between consecutive cycles of a notice."""
+    return trends.grade_transitions(read_table(spark, folder, "notice"))
