@@ -15,7 +15,7 @@ import sys
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
@@ -64,3 +64,23 @@ def fold_key(text: Column | str) -> Column:
     # Python functions are evaluated for every row of their batch, so ASCII
     # rows hand it NULL, which costs nothing to fold.
     return F.when(is_ascii, ascii_key).otherwise(_fold_udf(F.when(~is_ascii, col)))
+
+
+def with_fold_key(df: DataFrame, column: str, out: str) -> DataFrame:
+    """``df`` with ``out`` = folding key of ``column``.
+
+    Rows whose text is ASCII (or NULL) get the key from JVM expressions and
+    never reach Python.  Other rows are keyed by joining the folding keys of
+    their distinct texts, so Python runs once per distinct non-ASCII text.
+    """
+    col = F.col(column)
+    is_ascii = col.rlike("^[\\x00-\\x7F]*$")
+    fast = df.where(col.isNull() | is_ascii) \
+        .withColumn(out, F.regexp_replace(F.lower(col), " +$", ""))
+    slow = df.where(col.isNotNull() & ~is_ascii)
+    # A non-NULL text never folds to NULL; the coalesce keeps the optimiser
+    # from pushing an inferred NULL check on the key below the distinct,
+    # which would run the Python function once per row.
+    keys = slow.select(column).distinct() \
+        .withColumn(out, F.coalesce(_fold_udf(F.col(column)), F.lit("")))
+    return fast.unionByName(slow.join(keys, column, "left"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import rules
-from ..functions.folding import fold_key
+from ..functions.folding import with_fold_key
 from ..sources.tables import RecallSources
 from .skew import SkewConfig, fanout_join, fanout_stats, key_counts
 
@@ -63,10 +63,9 @@ def risk_analysis_folded(src: RecallSources, cfg: SkewConfig | None = None) -> D
     """
     cfg = cfg or SkewConfig()
     keys = [FOLD_DOC, "doc_cycl"]
-    notice = project_notice(required_fields_present(src.notice)) \
-        .withColumn(FOLD_DOC, fold_key("doc_no"))
-    insp = _project_inspection(src.inspection.withColumn(FOLD_DOC, fold_key("doc_no")), keys)
-    comp = _project_company(src.company.withColumn(FOLD_DOC, fold_key("doc_no")), keys)
+    notice = with_fold_key(project_notice(required_fields_present(src.notice)), "doc_no", FOLD_DOC)
+    insp = _project_inspection(with_fold_key(src.inspection, "doc_no", FOLD_DOC), keys)
+    comp = _project_company(with_fold_key(src.company, "doc_no", FOLD_DOC), keys)
     joined = fanout_join(notice, insp, comp, keys, cfg)
     return joined.select(*schemas.ANALYSIS_COLUMNS)
 

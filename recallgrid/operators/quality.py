@@ -33,11 +33,18 @@ def hazard_by_type(df: DataFrame, weight: str | None = None) -> DataFrame:
 
 def hazard_by_type_folded(df: DataFrame, weight: str | None = None) -> DataFrame:
     """Like ``hazard_by_type`` with product types grouped under folding; each
-    group is named by its code-point-least spelling."""
-    out = df.withColumn("_fk", fold_key("product_type")).groupBy("_fk").agg(
+    group is named by its code-point-least spelling.
+
+    Rows are first counted per exact spelling, so folding runs once per
+    distinct spelling rather than once per row.
+    """
+    exact = df.groupBy("product_type").agg(
+        _rows(weight).alias("_total"),
+        F.sum(F.col("is_hazard").cast("long") * _w(weight)).cast("long").alias("_hazard"))
+    out = exact.withColumn("_fk", fold_key("product_type")).groupBy("_fk").agg(
         F.min("product_type").alias("product_type"),
-        _rows(weight).alias("total_count"),
-        F.sum(F.col("is_hazard").cast("long") * _w(weight)).cast("long").alias("hazard_count"))
+        F.sum("_total").cast("long").alias("total_count"),
+        F.sum("_hazard").cast("long").alias("hazard_count"))
     return out.drop("_fk").orderBy(F.col("hazard_count").desc(),
                                    F.col("product_type").asc_nulls_last())
 

@@ -84,23 +84,33 @@ def fanout_stats(notice: DataFrame, inspection: DataFrame, company: DataFrame,
 
 
 def estimated_stats(notice: DataFrame, inspection: DataFrame, company: DataFrame,
-                    keys: list[str], fraction: float, seed: int = 7) -> DataFrame:
-    """``fanout_stats`` with inspection and company rows counted on a sample
-    and scaled up.  A sampled count is positive only if the key truly has
-    such rows, which keeps the bucket plan valid."""
+                    keys: list[str], fraction: float, min_sampled: int = 20,
+                    seed: int = 7) -> DataFrame:
+    """Per-key row counts estimated from a sample of every input.
+
+    A sampled count is trusted only from ``min_sampled`` rows up (about
+    +-22% at one standard error); smaller counts are taken as zero, so a
+    key is planned as hot only when one of its inputs is provably large,
+    and a side is hashed over buckets only when it has rows.  Keys that
+    are hot only through two moderate sides are missed, which costs speed,
+    never correctness.  Only three sampled aggregates are shuffled.
+    """
     if fraction >= 1.0:
         return fanout_stats(notice, inspection, company, keys)
     scale = F.lit(1.0 / fraction)
-    n = notice.where(F.col(keys[0]).isNotNull()).groupBy(*keys) \
-        .agg(F.count(F.lit(1)).alias("notice_rows"))
-    i = key_counts(inspection.sample(fraction, seed), keys, "inspections")
-    c = key_counts(company.sample(fraction, seed), keys, "companies")
-    stats = n.join(i, keys, "left").join(c, keys, "left") \
-        .withColumn("inspections", F.ceil(F.coalesce("inspections", F.lit(0)) * scale).cast("long")) \
-        .withColumn("companies", F.ceil(F.coalesce("companies", F.lit(0)) * scale).cast("long"))
+
+    def sampled(df: DataFrame, name: str) -> DataFrame:
+        counts = key_counts(df.sample(fraction, seed), keys, name)
+        return counts.where(F.col(name) >= F.lit(min_sampled)) \
+            .withColumn(name, F.ceil(F.col(name) * scale).cast("long"))
+
+    stats = sampled(notice, "notice_rows") \
+        .join(sampled(inspection, "inspections"), keys, "full") \
+        .join(sampled(company, "companies"), keys, "full") \
+        .fillna(0, subset=["notice_rows", "inspections", "companies"])
     return stats.withColumn(
         "analysis_rows",
-        F.col("notice_rows") * F.greatest(F.col("inspections"), F.lit(1))
+        F.greatest(F.col("notice_rows"), F.lit(1)) * F.greatest(F.col("inspections"), F.lit(1))
         * F.greatest(F.col("companies"), F.lit(1)))
 
 

@@ -56,3 +56,11 @@ def test_success_class(spark):
     df = spark.createDataFrame([("성공",), ("success",), ("실패",), (None,), ("성공 ",)], "s string")
     got = [r.c for r in df.select(rules.success_class(F.col("s")).alias("c")).collect()]
     assert got == ["status-success"] + ["status-error"] * 4
+
+
+def test_with_fold_key_matches_python(spark):
+    from recallgrid.functions.folding import with_fold_key
+    values = ["2024-0000000001", "２０24-1", "Café ", "CAFE", "가나 ", None, "ＡB"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.k for r in with_fold_key(df, "v", "k").collect()}
+    assert got == {i: fold_text_value(v) for i, v in enumerate(values)}
