@@ -36,11 +36,13 @@ def project_notice(notice: DataFrame) -> DataFrame:
         .withColumn("risk_grade", rules.risk_grade(F.col("recall_code")))
 
 
-def _project_inspection(inspection: DataFrame, keys: list[str]) -> DataFrame:
+def project_inspection(inspection: DataFrame, keys: list[str]) -> DataFrame:
+    """Join keys and the inspection fields under analysis names."""
     return inspection.select(*keys, *[F.col(a).alias(b) for a, b in schemas.INSPECTION_TO_ANALYSIS])
 
 
-def _project_company(company: DataFrame, keys: list[str]) -> DataFrame:
+def project_company(company: DataFrame, keys: list[str]) -> DataFrame:
+    """Join keys and the company fields under analysis names."""
     return company.select(*keys, *[F.col(a).alias(b) for a, b in schemas.COMPANY_TO_ANALYSIS])
 
 
@@ -48,8 +50,8 @@ def risk_analysis(src: RecallSources, cfg: SkewConfig | None = None) -> DataFram
     """The 23-column risk analysis table (exact key comparison)."""
     cfg = cfg or SkewConfig()
     notice = project_notice(required_fields_present(src.notice))
-    joined = fanout_join(notice, _project_inspection(src.inspection, KEYS),
-                         _project_company(src.company, KEYS), KEYS, cfg)
+    joined = fanout_join(notice, project_inspection(src.inspection, KEYS),
+                         project_company(src.company, KEYS), KEYS, cfg)
     return joined.select(*schemas.ANALYSIS_COLUMNS)
 
 
@@ -64,8 +66,8 @@ def risk_analysis_folded(src: RecallSources, cfg: SkewConfig | None = None) -> D
     cfg = cfg or SkewConfig()
     keys = [FOLD_DOC, "doc_cycl"]
     notice = with_fold_key(project_notice(required_fields_present(src.notice)), "doc_no", FOLD_DOC)
-    insp = _project_inspection(with_fold_key(src.inspection, "doc_no", FOLD_DOC), keys)
-    comp = _project_company(with_fold_key(src.company, "doc_no", FOLD_DOC), keys)
+    insp = project_inspection(with_fold_key(src.inspection, "doc_no", FOLD_DOC), keys)
+    comp = project_company(with_fold_key(src.company, "doc_no", FOLD_DOC), keys)
     joined = fanout_join(notice, insp, comp, keys, cfg)
     return joined.select(*schemas.ANALYSIS_COLUMNS)
 

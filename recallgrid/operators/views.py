@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..sources.tables import RecallSources
-from .analysis import project_notice, required_fields_present, risk_analysis, KEYS
+from .analysis import (KEYS, project_company, project_inspection, project_notice,
+                       required_fields_present, risk_analysis)
 from .skew import SkewConfig, fanout_join
-from .analysis import _project_company, _project_inspection
 
 PRODUCT_COLUMNS = ["product_name", "product_type", "country"]
 
@@ -31,8 +31,8 @@ def preview_products(src: RecallSources, n: int = 100,
     order = [F.col(c).asc_nulls_first() for c in notices.columns]
     first = notices.orderBy(*order).limit(n)
     keys = first.select(*KEYS).distinct()
-    insp = _project_inspection(src.inspection, KEYS).join(F.broadcast(keys), KEYS, "left_semi")
-    comp = _project_company(src.company, KEYS).join(F.broadcast(keys), KEYS, "left_semi")
+    insp = project_inspection(src.inspection, KEYS).join(F.broadcast(keys), KEYS, "left_semi")
+    comp = project_company(src.company, KEYS).join(F.broadcast(keys), KEYS, "left_semi")
     rows = fanout_join(first, insp, comp, KEYS, cfg or SkewConfig()) \
         .select(*schemas.ANALYSIS_COLUMNS)
     return rows.orderBy(*[F.col(c).asc_nulls_first() for c in schemas.ANALYSIS_COLUMNS]).limit(n)
