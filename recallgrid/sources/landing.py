@@ -102,9 +102,12 @@ def fetch_sources(landed: DataFrame, strict: bool = False, partitions: int | Non
     the bytes against the recorded hash.  With ``strict`` the run aborts
     on the first failed fetch, as a load must.
     """
+    spark = landed.sparkSession
     manifest = landed.select("file_id", "uri", "content_sha256")
-    if partitions:
-        manifest = manifest.repartition(partitions, "file_id")
+    # Files are fetched one after another within a task, so the manifest is
+    # spread over the cluster's task slots.
+    n = partitions or spark.sparkContext.defaultParallelism
+    manifest = manifest.repartition(n, "file_id")
     report = manifest.mapInPandas(_fetch_batches, FETCH_SCHEMA)
     if strict:
         failed = report.where(~F.col("fetched")).select("uri", "error").limit(1).collect()
