@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -235,3 +237,30 @@ def test_components_on_long_chain(spark):
     assert got[("Z", 2)] == ("Z/2", 1)
     chain = {k: v for k, v in got.items() if k[0] != "Z"}
     assert len(chain) == n and set(chain.values()) == {("D000/1", n)}
+
+
+def test_json_check_brute(spark, folder):
+    expected_keys = {"제품명", "제조국", "제품유형", "제조일자", "유통기한", "검사결과", "업체유형", "위험도등급"}
+    want = {}
+    for r in brute.records(brute.load(folder, "training_example")):
+        rid, text, out = r[0], r[1], r[2]
+        try:
+            obj = json.loads(text) if text is not None else None
+            parsed = text is not None
+        except ValueError:
+            parsed = False
+        if not parsed:
+            problem = "not_json"
+        elif not isinstance(obj, dict):
+            problem = "not_object"
+        elif set(obj) != expected_keys:
+            problem = "wrong_keys"
+        elif not isinstance(obj["위험도등급"], str) or obj["위험도등급"] not in ("위험", "주의", "관심", "정상"):
+            problem = "bad_grade"
+        elif out is None or out == "":
+            problem = "empty_output"
+        else:
+            continue
+        want[rid] = problem
+    got = {r.id: r.problem for r in jobs.dataset_json_check(spark, folder).collect()}
+    assert got == want
