@@ -3,6 +3,8 @@ notices they link."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,3 +76,31 @@ def repeat_offender_components(company: DataFrame) -> DataFrame:
     sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("component_size"))
     return nodes.join(labels, "node").join(sizes, "comp") \
         .select("doc_no", "doc_cycl", F.col("comp").alias("component"), "component_size")
+
+
+# Corporate designators that do not distinguish one business from another:
+# "(주)" and "㈜" (stock company), "주식회사" (stock company, spelled out),
+# "(유)" and "유한회사" (limited company).
+CORPORATE_DESIGNATORS = ["(주)", "㈜", "주식회사", "(유)", "유한회사"]
+
+
+def business_name_variants(company: DataFrame) -> DataFrame:
+    """Businesses whose names differ only by case, accents, spaces or a
+    corporate designator, with every spelling and registration number.
+
+    Names are counted per exact spelling and number first, so the Python
+    folding runs once per distinct spelling.  One row per normalised name
+    with at least two spellings or two registration numbers.
+    """
+    from ..functions.folding import fold_key
+    pattern = "|".join(re.escape(d) for d in CORPORATE_DESIGNATORS)
+    names = company.where(F.col("bzenty_nm").isNotNull()).groupBy(
+        "bzenty_nm", registration_no(F.col("bzenty_brno")).alias("reg_no")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    stripped = F.trim(F.regexp_replace(F.col("bzenty_nm"), pattern, ""))
+    keyed = names.withColumn("normalized_name", fold_key(stripped))
+    out = keyed.groupBy("normalized_name").agg(
+        F.array_sort(F.collect_set("bzenty_nm")).alias("spellings"),
+        F.array_sort(F.collect_set("reg_no")).alias("reg_nos"),
+        F.sum("_n").cast("long").alias("rows"))
+    return out.where((F.size("spellings") >= 2) | (F.size("reg_nos") >= 2))

@@ -517,3 +517,8 @@ def recall_start_lag(spark: SparkSession, folder: str) -> DataFrame:
 def grade_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How the risk grade moves between consecutive cycles of a notice."""
     return trends.grade_transitions(read_table(spark, folder, "notice"))
+
+
+def business_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Business names equal up to case, accents, spaces and designators."""
+    return companies.business_name_variants(read_table(spark, folder, "company"))

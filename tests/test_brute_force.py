@@ -264,3 +264,25 @@ def test_json_check_brute(spark, folder):
         want[rid] = problem
     got = {r.id: r.problem for r in jobs.dataset_json_check(spark, folder).collect()}
     assert got == want
+
+
+def test_business_name_variants(spark, folder):
+    import re
+    from collections import defaultdict
+    from recallgrid.functions.folding import fold_text_value
+    groups = defaultdict(lambda: [set(), set(), 0])
+    for r in brute.records(brute.load(folder, "company")):
+        name, reg = r[3], r[4]
+        if name is None:
+            continue
+        key = fold_text_value(re.sub(r"\(주\)|㈜|주식회사|\(유\)|유한회사", "", name).strip(" "))
+        g = groups[key]
+        g[0].add(name)
+        if reg is not None:
+            g[1].add(reg.replace("-", ""))
+        g[2] += 1
+    want = {k: (sorted(v[0]), sorted(v[1]), v[2]) for k, v in groups.items()
+            if len(v[0]) >= 2 or len(v[1]) >= 2}
+    got = {r.normalized_name: (list(r.spellings), list(r.reg_nos), r.rows)
+           for r in jobs.business_name_variants(spark, folder).collect()}
+    assert got == want
