@@ -38,6 +38,11 @@ def run_time(at: dt.datetime | None = None) -> dt.datetime:
     return at.replace(microsecond=0)
 
 
+def time_literal(at: dt.datetime):
+    """``at`` as a wall-clock timestamp column, whatever the session zone."""
+    return F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def staged_sources(store) -> RecallSources:
     return RecallSources(
         notice=store.read("notice", schemas.NOTICE),
@@ -138,7 +143,7 @@ def record_run(store, process: str, status: str, message: str | None,
 def stamp_examples(examples: DataFrame, at: dt.datetime, start_id: int) -> DataFrame:
     """Examples with dense ids from ``start_id`` and created/updated = ``at``."""
     with_ids = with_dense_ids(examples, start=start_id)
-    ts = F.lit(at).cast("timestamp_ntz")
+    ts = time_literal(at)
     return with_ids.select("id", "input_data", "output_text",
                            ts.alias("created_at"), ts.alias("updated_at"))
 

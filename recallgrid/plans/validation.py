@@ -17,7 +17,8 @@ from ..functions import rules
 from ..operators import quality
 from ..operators.skew import SkewConfig
 from ..session import checkpoint_root
-from .etl import ANALYSIS, DATASET, SOURCE_TABLES, _dataset_table, ensure_tables, record_run, run_time
+from .etl import (ANALYSIS, DATASET, SOURCE_TABLES, _dataset_table, ensure_tables, record_run,
+                  run_time, time_literal)
 
 REPORT = "validation_report"
 FINDING_COLUMNS = ["check", "subject", "metric", "value", "severity"]
@@ -89,9 +90,9 @@ def run_validation(store, at: dt.datetime | None = None, strict: bool = False,
         tables = {name: store.read(name) for name in SOURCE_TABLES}
         tables[ANALYSIS] = analysis
         tables[DATASET] = _dataset_table(store)
-        report = findings(tables, analysis).withColumn("checked_at", F.lit(at).cast("timestamp_ntz"))
+        report = findings(tables, analysis).withColumn("checked_at", time_literal(at))
         store.write(report, REPORT, mode="append")
-        out = store.read(REPORT).where(F.col("checked_at") == F.lit(at).cast("timestamp_ntz")) \
+        out = store.read(REPORT).where(F.col("checked_at") == time_literal(at)) \
             .select(*FINDING_COLUMNS)
         if strict and out.where(F.col("severity") == F.lit("warn")).limit(1).count():
             raise ValueError("validation found warnings")

@@ -65,3 +65,26 @@ def test_fetch_round_trip(spark):
     assert not report[9].fetched and report[9].error
     with pytest.raises(IOError):
         landing.fetch_sources(landed, strict=True)
+
+
+def test_session_time_zone_does_not_change_results(spark, small):
+    import datetime as dt
+    from recallgrid.plans import etl
+    from recallgrid.sources.stores import ParquetStore
+    names = ["dashboard_status", "export_runs_json", "run_daily_summary", "dataset_growth", "latest_runs"]
+    at = dt.datetime(2026, 3, 1, 23, 30, 5)
+
+    def collect():
+        out = {n: sorted(map(str, getattr(jobs, n)(spark, small).collect())) for n in names}
+        store = ParquetStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+        out["record"] = str(etl.record_run(store, "p", "s", None, at).collect())
+        return out
+
+    before = collect()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+        after = collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert before == after
