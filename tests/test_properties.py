@@ -87,3 +87,38 @@ def test_scans_are_pruned(spark, small):
     plan = _plan(jobs.hazard_by_type(spark, small))
     # The inspection and company inputs are read for their keys only.
     assert "ReadSchema: struct<doc_no:string,doc_cycl:bigint>" in plan
+
+
+# Made-up notice numbers that are equal or not under folding: case, an
+# accent, trailing and leading spaces, decomposed Hangul, a full-width digit.
+FOLD_DOCS = st.sampled_from(["Ab-1", "ab-1", "AB-1 ", " ab-1", "A\u0301b-1", "\uac00-1",
+                             "\u1100\u1161-1", "ab-\uff11", None])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(FOLD_DOCS, CYCLES), max_size=6),
+       st.lists(st.tuples(FOLD_DOCS, CYCLES), max_size=8),
+       st.lists(st.tuples(FOLD_DOCS, CYCLES), max_size=6))
+def test_folded_join_matches_python(spark, n, i, c):
+    from recallgrid.functions.folding import fold_text_value
+    notice = [(d, y, "x", "식품", "한국", None, None, None, None, None, "1", None, None, None) for d, y in n]
+    insp = [(d, y, f"item{k}", None, "r") for k, (d, y) in enumerate(i)]
+    comp = [(d, y, "제조", f"name{k}", None, None) for k, (d, y) in enumerate(c)]
+    src = RecallSources(spark.createDataFrame(notice, schemas.NOTICE),
+                        spark.createDataFrame(insp, schemas.INSPECTION),
+                        spark.createDataFrame(comp, schemas.COMPANY))
+
+    def key(d, y):
+        return None if d is None or y is None else (fold_text_value(d), y)
+
+    want = Counter()
+    for d, y in n:
+        k = key(d, y)
+        items = [row[2] for row in insp if k is not None and key(row[0], row[1]) == k] or [None]
+        names = [row[3] for row in comp if k is not None and key(row[0], row[1]) == k] or [None]
+        for it in items:
+            for nm in names:
+                want[(d, y, it, nm)] += 1
+    got = Counter((r.doc_no, r.doc_cycl, r.inspection_item, r.company_name)
+                  for r in analysis.risk_analysis_folded(src).collect())
+    assert got == want
