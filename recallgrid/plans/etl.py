@@ -130,10 +130,21 @@ def _max_id(df: DataFrame) -> int:
 
 
 def record_run(store, process: str, status: str, message: str | None,
-               at: dt.datetime | None = None) -> DataFrame:
-    """Append one run outcome with id = 1 + the greatest id; return it."""
+               at: dt.datetime | None = None, once: bool = False) -> DataFrame:
+    """Append one run outcome with id = 1 + the greatest id; return it.
+
+    With ``once``, an identical outcome already recorded at the same time
+    (a replayed run) is returned instead of being appended again.
+    """
     spark = store.spark
     at = run_time(at)
+    if once and store.exists(HISTORY):
+        same = store.read(HISTORY, schemas.RUN_HISTORY).where(
+            (F.col("process_name") == F.lit(process)) & (F.col("status") == F.lit(status))
+            & (F.col("created_at") == time_literal(at))
+            & F.col("error_message").eqNullSafe(F.lit(message).cast("string")))
+        if same.limit(1).count():
+            return same.limit(1)
     next_id = (_max_id(store.read(HISTORY, schemas.RUN_HISTORY)) if store.exists(HISTORY) else 0) + 1
     row = spark.createDataFrame([(next_id, process, status, message, at)], schemas.RUN_HISTORY)
     store.write(row, HISTORY, mode="append")
@@ -207,7 +218,9 @@ def run_etl(src: RecallSources, store, at: dt.datetime | None = None,
 
     On failure nothing is appended to the dataset (the append is one write
     job), a failure row with the message is recorded and the error is
-    raised again.  Returns the appended examples.
+    raised again.  Replaying a run (same label and time) after a stop adds
+    neither examples nor a second success row.  Returns the appended
+    examples.
     """
     at = run_time(at)
     label = label or at.strftime("etl-%Y%m%dT%H%M%S")
@@ -221,7 +234,7 @@ def run_etl(src: RecallSources, store, at: dt.datetime | None = None,
         message = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         record_run(store, rules.ETL_PROCESS, rules.STATUS_FAILURE, message, at)
         raise
-    record_run(store, rules.ETL_PROCESS, rules.STATUS_SUCCESS, None, at)
+    record_run(store, rules.ETL_PROCESS, rules.STATUS_SUCCESS, None, at, once=True)
     return appended
 
 

@@ -47,8 +47,10 @@ def test_etl_appends_once_per_label_and_records(spark, store):
     assert min(r.id for r in second.collect()) == 14
     assert etl._dataset_table(store).count() == 26
     hist = store.read("run_history").orderBy("id").collect()
-    assert [r.status for r in hist] == [rules.STATUS_SUCCESS] * 3
-    assert [r.id for r in hist] == [1, 2, 3]
+    # The replayed run r1 recorded nothing new; r2 added its own row.
+    assert [r.status for r in hist] == [rules.STATUS_SUCCESS] * 2
+    assert [r.id for r in hist] == [1, 2]
+    assert [r.created_at for r in hist] == [T1, T2]
     stored = store.read("risk_analysis")
     assert sorted(map(tuple, stored.collect()), key=repr) == \
         sorted(map(tuple, analysis.risk_analysis(src).collect()), key=repr)
