@@ -119,3 +119,36 @@ def new_examples(current: DataFrame, accumulated: DataFrame) -> DataFrame:
     cur = current.withColumn(IDENTITY, json_identity(F.col("input_data")))
     cond = (cur[IDENTITY].eqNullSafe(held[IDENTITY])) & (cur["output_text"].eqNullSafe(held["_out"]))
     return cur.join(held, cond, "left_anti").select("input_data", "output_text")
+
+
+def dataset_run_changes(examples: DataFrame) -> DataFrame:
+    """Per dataset run (rows sharing a creation time): distinct examples in
+    the run, and how many of them are new or gone against the previous run.
+
+    Examples are reduced to distinct (run, input, output) first; the run
+    list is one row per run, and both comparisons are equi-joins on (run,
+    input, output), so a run of any size is spread over the cluster.
+    """
+    from pyspark.sql import Window
+    pairs = examples.where(F.col("created_at").isNotNull()).select(
+        F.col("created_at").alias("run_at"),
+        F.coalesce(json_identity(F.col("input_data")), F.lit("n")).alias(IDENTITY),
+        F.coalesce(F.concat(F.lit("o"), F.col("output_text")), F.lit("n")).alias("_out")).distinct()
+    # One row per run: a window over the run list only.
+    runs = pairs.select("run_at").distinct().withColumn(
+        "prev_at", F.lag("run_at").over(Window.orderBy("run_at")))
+    keyed = pairs.join(runs, "run_at")
+    previous = pairs.select(F.col("run_at").alias("prev_at"), IDENTITY, "_out")
+    added = keyed.join(previous, ["prev_at", IDENTITY, "_out"], "left_anti") \
+        .groupBy("run_at").agg(F.count(F.lit(1)).alias("added"))
+    following = runs.where(F.col("prev_at").isNotNull()).select(
+        F.col("prev_at").alias("run_at"), F.col("run_at").alias("next_at"))
+    lost = pairs.join(following, "run_at") \
+        .join(pairs.select(F.col("run_at").alias("next_at"), IDENTITY, "_out"),
+              ["next_at", IDENTITY, "_out"], "left_anti") \
+        .groupBy(F.col("next_at").alias("run_at")).agg(F.count(F.lit(1)).alias("lost"))
+    sizes = pairs.groupBy("run_at").agg(F.count(F.lit(1)).alias("examples"))
+    return sizes.join(added, "run_at", "left").join(lost, "run_at", "left").select(
+        "run_at", "examples",
+        F.coalesce("added", F.lit(0)).cast("long").alias("added"),
+        F.coalesce("lost", F.lit(0)).cast("long").alias("lost"))

@@ -522,3 +522,8 @@ def grade_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def business_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Business names equal up to case, accents, spaces and designators."""
     return companies.business_name_variants(read_table(spark, folder, "company"))
+
+
+def dataset_run_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset run: distinct examples, and how many are new or gone."""
+    return examples.dataset_run_changes(_examples(spark, folder))

@@ -15,11 +15,21 @@ def load(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{name}.parquet")
 
 
+def _missing(v) -> bool:
+    if v is None:
+        return True
+    if isinstance(v, (str, bytes, list, tuple, dict)):
+        return False
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def records(df: pd.DataFrame):
     out = []
     for row in df.itertuples(index=False):
-        out.append(tuple(None if (v is None or (isinstance(v, float) and pd.isna(v))) else v
-                         for v in row))
+        out.append(tuple(None if _missing(v) else v for v in row))
     return out
 
 

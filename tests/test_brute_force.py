@@ -286,3 +286,18 @@ def test_business_name_variants(spark, folder):
     got = {r.normalized_name: (list(r.spellings), list(r.reg_nos), r.rows)
            for r in jobs.business_name_variants(spark, folder).collect()}
     assert got == want
+
+
+def test_dataset_run_changes(spark, folder):
+    from collections import defaultdict
+    runs = defaultdict(set)
+    for r in brute.records(brute.load(folder, "training_example")):
+        if r[3] is not None:
+            runs[r[3]].add((brute.canonical(r[1]), r[2]))
+    order = sorted(runs)
+    want = {}
+    for k, t in enumerate(order):
+        prev = runs[order[k - 1]] if k else set()
+        want[t] = (len(runs[t]), len(runs[t] - prev), len(prev - runs[t]) if k else 0)
+    got = {r.run_at: (r.examples, r.added, r.lost) for r in jobs.dataset_run_changes(spark, folder).collect()}
+    assert got == want
