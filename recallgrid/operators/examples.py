@@ -7,7 +7,7 @@ ignored).  Texts that do not parse compare by exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
@@ -53,7 +53,6 @@ def dataset_growth(examples: DataFrame) -> DataFrame:
     The running total is a window over the per-day aggregate, whose size is
     bounded by the number of calendar days, not by the number of examples.
     """
-    from pyspark.sql import Window
     daily = examples.where(F.col("created_at").isNotNull()) \
         .groupBy(F.to_date("created_at").alias("created_on")) \
         .agg(F.count(F.lit(1)).alias("rows_added"))
@@ -129,7 +128,6 @@ def dataset_run_changes(examples: DataFrame) -> DataFrame:
     list is one row per run, and both comparisons are equi-joins on (run,
     input, output), so a run of any size is spread over the cluster.
     """
-    from pyspark.sql import Window
     pairs = examples.where(F.col("created_at").isNotNull()).select(
         F.col("created_at").alias("run_at"),
         F.coalesce(json_identity(F.col("input_data")), F.lit("n")).alias(IDENTITY),

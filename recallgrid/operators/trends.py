@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import rules
 from ..functions.dates import date_format_of, parse_notice_date
 from ..sources.tables import RecallSources
 from .analysis import WEIGHT, weighted_notices
@@ -62,8 +63,6 @@ def grade_transitions(notice: DataFrame) -> DataFrame:
     (from_grade, to_grade).  The window is partitioned by notice number,
     which holds only a few cycles, so no partition grows with the data.
     """
-    from pyspark.sql import Window
-    from ..functions import rules
     rank = F.array_position(F.array(*[F.lit(g) for g in SEVERITY]),
                             rules.risk_grade(F.col("rtrvl_rsn_cd")))
     per_cycle = notice.where(F.col("doc_no").isNotNull() & F.col("doc_cycl").isNotNull()) \

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (analysis, companies, dataset, examples, history, profiling, trends,
-                         quality, views)
-from ..operators.skew import SkewConfig
-from ..sources import landing, workbooks
-from ..sources.tables import read_sources, read_table
 from ..functions import rules as _rules
+from ..operators import (analysis, companies, dataset, examples, history, profiling, quality,
+                         trends, views)
+from ..operators.skew import SkewConfig
 from ..session import scratch_path
+from ..sources import landing, workbooks
 from ..sources.stores import ParquetStore
+from ..sources.tables import read_sources, read_table
+from ..streaming.intake import run_intake
+from ..streaming.refresh import run_refresh, sources_from_workbooks
 from . import etl as _etl
 from . import model as _model
 from . import validation as _validation
@@ -447,7 +449,6 @@ def quarantine_unreadable(spark: SparkSession, folder: str, store_root: str | No
 def load_workbooks(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Decode landed workbooks into typed staging tables, one per source;
     unreadable files are reported in table ``unreadable_files``."""
-    from ..streaming.refresh import sources_from_workbooks
     landed, cells = _landing(spark, folder)
     store = _store(spark, store_root)
     store.write(landing.unreadable_files(landed, cells), "unreadable_files")
@@ -477,7 +478,6 @@ def landing_intake_stream(spark: SparkSession, folder: str, store_root: str | No
                           checkpoint: str | None = None) -> DataFrame:
     """Take in landed files as a stream, each distinct content once; the
     progress folder makes a rerun resume instead of starting over."""
-    from ..streaming.intake import run_intake
     store = _store(spark, store_root)
     return run_intake(spark, folder, store, checkpoint or scratch_path(spark, "intake-progress"))
 
@@ -485,7 +485,6 @@ def landing_intake_stream(spark: SparkSession, folder: str, store_root: str | No
 def scheduled_refresh(spark: SparkSession, folder: str, store_root: str | None = None,
                       checkpoint: str | None = None) -> DataFrame:
     """Refresh from landed workbooks; returns the run history afterwards."""
-    from ..streaming.refresh import run_refresh
     store = _seeded(spark, folder, store_root)
     cells = read_table(spark, folder, "sheet_cell")
     return run_refresh(spark, folder, cells, store,
