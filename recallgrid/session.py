@@ -51,11 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach and is
-    used as is.  Only when it is unset (a single-machine session, as in tests)
-    is a fresh private folder created and registered.
+    used as is; a cluster session without it is an error.  Only a local
+    session without it (as in tests) gets a fresh private folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to storage shared by all executors")
         root = tempfile.mkdtemp(prefix="recallgrid-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc = spark.sparkContext
