@@ -62,3 +62,24 @@ def test_refresh_runs_once_per_batch(spark, small):
     run_refresh(spark, landing, cells, store, progress)
     assert store.read("run_history").count() == before + 2
     assert etl._dataset_table(store).count() == appended
+
+
+class _FailingAnalysisStore(ParquetStore):
+    """A store whose analysis write fails, to exercise the failure path."""
+
+    def write(self, df, name, mode="overwrite", partition_by=None):
+        if name == "risk_analysis":
+            raise IOError("analysis table is not writable")
+        super().write(df, name, mode, partition_by)
+
+
+def test_refresh_skips_validation_after_failed_etl(spark, small):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    _move_parts_df(spark, read_table(spark, small, "landed_file"), landing, "landed_file-1")
+    store = _FailingAnalysisStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    cells = read_table(spark, small, "sheet_cell")
+    hist = run_refresh(spark, landing, cells, store, tempfile.mkdtemp(prefix="progress-", dir="/tmp"))
+    rows = hist.collect()
+    assert [(r.process_name, r.status) for r in rows] == [("ETL 프로세스", "실패")]
+    assert "not writable" in rows[0].error_message
+    assert not store.exists("training_example")
