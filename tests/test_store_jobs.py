@@ -175,3 +175,13 @@ def test_validation_findings_equal_single_checks(spark, store, odd):
         want[("grade_distribution", r.risk_grade, "row_count")] = r.row_count
     want[("invalid_grades", "risk_analysis", "invalid_count")] = quality.invalid_grade_count(a).first()[0]
     assert got == want
+
+
+def test_ensure_tables_leaves_present_tables(spark, store, small):
+    etl.stage_sources(read_sources(spark, small), store)
+    # A stored analysis table that someone edited down to one row.
+    edited = analysis.risk_analysis(read_sources(spark, small)).limit(1)
+    store.write(edited, "risk_analysis")
+    report = {r.table_name: (r.existed, r.row_count) for r in etl.ensure_tables(store).collect()}
+    assert report["risk_analysis"] == (True, 1)
+    assert report["run_history"] == (False, 0)
