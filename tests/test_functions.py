@@ -64,3 +64,16 @@ def test_with_fold_key_matches_python(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = {r.i: r.k for r in with_fold_key(df, "v", "k").collect()}
     assert got == {i: fold_text_value(v) for i, v in enumerate(values)}
+
+
+def test_command_line_runner_writes_result(spark, small):
+    import json
+    import tempfile
+    from pathlib import Path
+    from recallgrid.__main__ import job_names, main
+    assert "hazard_by_type" in job_names() and "etl_run" in job_names()
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/h"
+    main(["hazard_by_type", small, "--out", out, "--format", "json"])
+    rows = [json.loads(line) for p in Path(out).glob("*.json") for line in p.read_text().splitlines()]
+    from recallgrid.plans import jobs
+    assert {r["product_type"] for r in rows} == {r.product_type for r in jobs.hazard_by_type(spark, small).collect()}
