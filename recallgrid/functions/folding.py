@@ -60,7 +60,7 @@ def fold_key(text: Column | str) -> Column:
     """
     col = F.col(text) if isinstance(text, str) else text
     is_ascii = col.rlike("^[\\x00-\\x7F]*$")
-    ascii_key = F.regexp_replace(F.lower(col), " +$", "")
+    ascii_key = F.rtrim(F.lower(col))
     # Python functions are evaluated for every row of their batch, so ASCII
     # rows hand it NULL, which costs nothing to fold.
     return F.when(is_ascii, ascii_key).otherwise(_fold_udf(F.when(~is_ascii, col)))
@@ -76,7 +76,7 @@ def with_fold_key(df: DataFrame, column: str, out: str) -> DataFrame:
     col = F.col(column)
     is_ascii = col.rlike("^[\\x00-\\x7F]*$")
     fast = df.where(col.isNull() | is_ascii) \
-        .withColumn(out, F.regexp_replace(F.lower(col), " +$", ""))
+        .withColumn(out, F.rtrim(F.lower(col)))
     slow = df.where(col.isNotNull() & ~is_ascii)
     # A non-NULL text never folds to NULL; the coalesce keeps the optimiser
     # from pushing an inferred NULL check on the key below the distinct,

@@ -12,7 +12,7 @@ from ..functions.folding import fold_key
 from ..functions.jsontext import input_json
 from ..sources.tables import RecallSources
 from .analysis import project_notice, required_fields_present
-from .skew import SkewConfig, estimated_stats, fanout_join
+from .skew import SkewConfig, fanout_stats, fanout_join
 
 KEYS = schemas.KEYS
 CANDIDATES = schemas.CANDIDATE_COLUMNS
@@ -48,8 +48,7 @@ def dataset_candidates(src: RecallSources, cfg: SkewConfig | None = None) -> Dat
     # Hot keys are judged on raw per-key counts (a column-pruned scan of the
     # key columns), an upper bound of the distinct counts, so the distinct
     # inputs are computed only once, inside the join plan.
-    stats = estimated_stats(required_fields_present(src.notice), src.inspection, src.company, KEYS,
-                            cfg.sample_fraction)
+    stats = fanout_stats(required_fields_present(src.notice), src.inspection, src.company, KEYS)
     joined = fanout_join(notice, insp, comp, KEYS, cfg, inspection_how="inner", stats=stats)
     return joined.select(*CANDIDATES).distinct()
 

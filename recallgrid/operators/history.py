@@ -87,7 +87,7 @@ def last_run_per_process(history: DataFrame) -> DataFrame:
 def first_line(text):
     """Text before the first line feed, without a carriage return right
     before that line feed; text without a line feed is kept whole."""
-    line = F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
+    line = F.regexp_replace(F.substring_index(text, "\n", 1), r"\r\z", "")
     return F.when(F.instr(text, "\n") > 0, line).otherwise(text)
 
 

@@ -2,15 +2,13 @@
 
 A recall notice pairs with every inspection and every company under its
 key, so a key holding a large share of one input produces a large share of
-the output in a single task.  ``fanout_join`` measures rows per key first
-(partial aggregates on the key columns only), picks the heaviest keys with a
-hard upper bound on their number, and spreads each of them over several
-buckets: rows of the key's largest input are hashed into the buckets and the
-rows of the two other inputs are copied into every bucket.  All three inputs
-are then joined on ``(key..., salt)``, so both joins share one hash
-partitioning and no task receives more than about ``rows_per_task`` output
-rows of a hot key.  The plan of hot keys is a bounded table (at most
-``max_hot_keys`` rows), so broadcasting it is safe at any data size.
+the output in a single task.  ``fanout_join`` counts rows per key first (partial
+aggregates on the key columns only), picks the keys that make more than a fair
+share of the output, and spreads each over several buckets: rows of the key's
+largest input are hashed into the buckets and the rows of the two other inputs are
+copied into every bucket.  All three inputs are then joined on ``(key..., salt)``,
+so both joins share one hash partitioning and a bucket has about a fair share.
+Fewer keys than there are shares can exceed one, so their list is always short.
 """
 
 from __future__ import annotations
@@ -26,32 +24,23 @@ SIDE = "_side"
 HIT_INSPECTION = "_hit_i"
 HIT_COMPANY = "_hit_c"
 
-# Spread of rows whose key is NULL: they never match, so any bucket will do,
-# and spreading them keeps a mass of NULL keys out of a single task.
-NULL_KEY_SPREAD = 64
-
 
 @dataclass(frozen=True)
 class SkewConfig:
-    """Bounds of the hot-key handling."""
+    """How finely the work of a join is dealt out.
+
+    parts: a key is split if it makes more than one part in so many of all work; by
+    default the session's number of shuffle partitions.
+    """
 
-    rows_per_task: int = 2_000_000
-    max_hot_keys: int = 1024
-    max_buckets: int = 1024
-    # Share of inspection and company rows counted to find hot keys.  A key
-    # worth splitting has millions of rows, so a 1% sample finds it; the
-    # estimate only shapes the plan, never the result.
-    sample_fraction: float = 0.01
+    parts: int | None = None
 
     @staticmethod
     def from_session(spark) -> "SkewConfig":
-        get = spark.conf.get
-        return SkewConfig(
-            rows_per_task=int(get("recallgrid.skew.rowsPerTask", "2000000")),
-            max_hot_keys=int(get("recallgrid.skew.maxHotKeys", "1024")),
-            max_buckets=int(get("recallgrid.skew.maxBuckets", "1024")),
-            sample_fraction=float(get("recallgrid.skew.sampleFraction", "0.01")),
-        )
+        return SkewConfig()
+
+    def parts_for(self, spark) -> int:
+        return self.parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def key_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -83,73 +72,41 @@ def fanout_stats(notice: DataFrame, inspection: DataFrame, company: DataFrame,
         * F.greatest(F.col("companies"), F.lit(1)))
 
 
-def estimated_stats(notice: DataFrame, inspection: DataFrame, company: DataFrame,
-                    keys: list[str], fraction: float, min_sampled: int = 20,
-                    seed: int = 7) -> DataFrame:
-    """Per-key row counts estimated from a sample of every input.
+def hot_key_plan(stats: DataFrame, keys: list[str], parts: int) -> DataFrame:
+    """Keys whose work exceeds a fair share, one part in ``parts`` of all work.
 
-    A sampled count is trusted only from ``min_sampled`` rows up (about
-    +-22% at one standard error); smaller counts are taken as zero, so a
-    key is planned as hot only when one of its inputs is provably large,
-    and a side is hashed over buckets only when it has rows.  Keys that
-    are hot only through two moderate sides are missed, which costs speed,
-    never correctness.  Only three sampled aggregates are shuffled.
+    Fewer than ``parts`` keys can exceed it, so the list is short at any size.
+    Columns: keys, ``_buckets`` (2 to ``parts``, so that a bucket has at most a fair
+    share) and ``_side`` ('n', 'i' or 'c'), the input whose rows are dealt to the
+    buckets (the largest one).
     """
-    if fraction >= 1.0:
-        return fanout_stats(notice, inspection, company, keys)
-    scale = F.lit(1.0 / fraction)
-
-    def sampled(df: DataFrame, name: str) -> DataFrame:
-        counts = key_counts(df.sample(fraction, seed), keys, name)
-        return counts.where(F.col(name) >= F.lit(min_sampled)) \
-            .withColumn(name, F.ceil(F.col(name) * scale).cast("long"))
-
-    stats = sampled(notice, "notice_rows") \
-        .join(sampled(inspection, "inspections"), keys, "full") \
-        .join(sampled(company, "companies"), keys, "full") \
-        .fillna(0, subset=["notice_rows", "inspections", "companies"])
-    return stats.withColumn(
-        "analysis_rows",
-        F.greatest(F.col("notice_rows"), F.lit(1)) * F.greatest(F.col("inspections"), F.lit(1))
-        * F.greatest(F.col("companies"), F.lit(1)))
-
-
-def hot_key_plan(stats: DataFrame, keys: list[str], cfg: SkewConfig) -> DataFrame:
-    """At most ``cfg.max_hot_keys`` keys whose work exceeds one task.
-
-    Columns: keys, ``_buckets`` (>= 2) and ``_side`` ('n', 'i' or 'c'), the
-    input whose rows are hashed over the buckets (the largest one).
-    """
-    work = (F.col("analysis_rows") + F.col("notice_rows") + F.col("inspections")
-            + F.col("companies"))
-    buckets = F.least(F.lit(cfg.max_buckets).cast("long"),
-                      F.ceil(work / F.lit(cfg.rows_per_task)).cast("long"))
+    work = F.col("analysis_rows") + F.col("notice_rows") + F.col("inspections") + F.col("companies")
     side = (F.when((F.col("inspections") >= F.col("notice_rows"))
                    & (F.col("inspections") >= F.col("companies")), F.lit("i"))
             .when(F.col("companies") >= F.col("notice_rows"), F.lit("c"))
             .otherwise(F.lit("n")))
-    return (stats.where(work > F.lit(cfg.rows_per_task))
-            .select(*keys, work.alias("_work"), buckets.cast("int").alias(BUCKETS),
-                    side.alias(SIDE))
-            .orderBy(F.col("_work").desc(), *keys)
-            .limit(cfg.max_hot_keys)
-            .drop("_work"))
+    weighed = stats.select(*keys, "notice_rows", "inspections", "companies", work.cast("double").alias("_work"), side.alias(SIDE))
+    total = weighed.agg(F.sum("_work").alias("_total"))
+    rows = F.greatest("notice_rows", "inspections", "companies")
+    return weighed.join(F.broadcast(total)).where(F.col("_work") * parts > F.col("_total")) \
+        .select(*keys, F.least(F.ceil(F.col("_work") * parts / F.col("_total")), rows).cast("int").alias(BUCKETS), SIDE) \
+        .where(F.col(BUCKETS) > 1)
 
 
 def _salted(df: DataFrame, hot: DataFrame, keys: list[str], role: str,
-            spread_null_keys: bool = False) -> DataFrame:
+            null_parts: int = 0) -> DataFrame:
     """Attach ``_salt`` (copying rows of hot keys when ``role`` is not the
     key's hashed side)."""
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     tagged = df.join(F.broadcast(hot), keys, "left")
     buckets = F.col(BUCKETS)
     one = F.array(F.lit(0))
-    if spread_null_keys:
+    if null_parts:  # rows with a NULL key match nothing, so any bucket will do
         null_key = None
         for k in keys:
             c = F.col(k).isNull()
             null_key = c if null_key is None else null_key | c
-        one = F.when(null_key, F.array(F.pmod(row_hash, F.lit(NULL_KEY_SPREAD)).cast("int"))) \
+        one = F.when(null_key, F.array(F.pmod(row_hash, F.lit(null_parts)).cast("int"))) \
             .otherwise(F.array(F.lit(0)))
     salts = (F.when(buckets.isNull(), one)
              .when(F.col(SIDE) == F.lit(role),
@@ -158,12 +115,6 @@ def _salted(df: DataFrame, hot: DataFrame, keys: list[str], role: str,
     return tagged.withColumn(SALT, F.explode(salts))
 
 
-def _plain_fanout_join(notice: DataFrame, inspection: DataFrame, company: DataFrame,
-                       keys: list[str], inspection_how: str) -> DataFrame:
-    """The join without salting (no key exceeds one task's share)."""
-    return notice.join(inspection, keys, inspection_how).join(company, keys, "left")
-
-
 def fanout_join(notice: DataFrame, inspection: DataFrame, company: DataFrame,
                 keys: list[str], cfg: SkewConfig, inspection_how: str = "left",
                 stats: DataFrame | None = None) -> DataFrame:
@@ -175,16 +126,15 @@ def fanout_join(notice: DataFrame, inspection: DataFrame, company: DataFrame,
     columns (key columns of those two sides are not repeated).
     """
     if stats is None:
-        stats = estimated_stats(notice, inspection, company, keys, cfg.sample_fraction)
-    # The plan has at most ``max_hot_keys`` rows, so it is gathered once and
+        stats = fanout_stats(notice, inspection, company, keys)
+    spark = notice.sparkSession
+    parts = cfg.parts_for(spark)
+    # The plan has fewer than ``parts`` rows, so it is gathered once and
     # shipped to every task as a literal table.
-    plan = hot_key_plan(stats, keys, cfg)
-    hot_rows = plan.collect()
-    if not hot_rows:
-        return _plain_fanout_join(notice, inspection, company, keys, inspection_how)
-    hot = notice.sparkSession.createDataFrame(hot_rows, plan.schema)
+    plan = hot_key_plan(stats, keys, parts)
+    hot = spark.createDataFrame(plan.collect(), plan.schema)
 
-    n = _salted(notice, hot, keys, "n", spread_null_keys=True)
+    n = _salted(notice, hot, keys, "n", null_parts=parts)
     i = _salted(inspection.withColumn(HIT_INSPECTION, F.lit(True)), hot, keys, "i") \
         .drop(BUCKETS, SIDE)
     c = _salted(company.withColumn(HIT_COMPANY, F.lit(True)), hot, keys, "c") \

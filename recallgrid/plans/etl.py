@@ -28,6 +28,7 @@ from .ids import with_dense_ids
 SOURCE_TABLES = ["notice", "inspection", "company"]
 RUN_LABEL = "run_label"
 DATASET = "training_example"
+APPLIED = "applied_runs"
 HISTORY = "run_history"
 ANALYSIS = "risk_analysis"
 
@@ -163,25 +164,36 @@ def append_dataset(store, examples: DataFrame, at: dt.datetime | None = None,
                    label: str | None = None) -> DataFrame:
     """Append this run's examples with ids above every existing id.
 
-    The examples land in their own ``run_label`` partition; re-applying a
-    label finds its partition already written and appends nothing.  Returns
-    the rows of this label.
+    The examples land in their own ``run_label`` partition.  A label counts as
+    applied once table ``applied_runs`` lists it: applying it again then appends
+    nothing, while a run that stopped before that has its partition replaced.
+    Returns the rows of this label.
     """
     at = run_time(at)
     label = label or at.strftime("run-%Y%m%dT%H%M%S")
+    mine = F.col(RUN_LABEL) == F.lit(label)
+    start = 1
     if store.exists(DATASET):
+        partition_dataset(store)
         current = store.read(DATASET, DATASET_SCHEMA)
-        # One pass answers both: is this label applied, and the greatest id.
-        seen = current.agg(F.max("id").alias("top"),
-                           F.max((F.col(RUN_LABEL) == F.lit(label)).cast("int")).alias("applied")).first()
-        if seen.applied:
-            return current.where(F.col(RUN_LABEL) == F.lit(label)).drop(RUN_LABEL)
-        start = (seen.top or 0) + 1
-    else:
-        start = 1
+        if store.exists(APPLIED) and store.read(APPLIED).where(mine).limit(1).count():
+            return current.where(mine).drop(RUN_LABEL)
+        start = _max_id(current.where(~mine)) + 1
     stamped = stamp_examples(examples, at, start).withColumn(RUN_LABEL, F.lit(label))
-    store.write(stamped, DATASET, mode="append", partition_by=[RUN_LABEL])
-    return store.read(DATASET, DATASET_SCHEMA).where(F.col(RUN_LABEL) == F.lit(label)).drop(RUN_LABEL)
+    if hasattr(store, "replace_partitions"):
+        store.replace_partitions(stamped, DATASET, [RUN_LABEL])
+    else:
+        store.write(stamped, DATASET, mode="append", partition_by=[RUN_LABEL])
+    store.write(store.spark.createDataFrame([(label,)], f"{RUN_LABEL} string"), APPLIED, mode="append")
+    return store.read(DATASET, DATASET_SCHEMA).where(mine).drop(RUN_LABEL)
+
+
+def partition_dataset(store) -> None:
+    """Give a dataset table without run labels the partitions that appends rely on."""
+    plain = store.read(DATASET)
+    if RUN_LABEL not in plain.columns:
+        rows = plain.withColumn(RUN_LABEL, F.lit("seed")).checkpoint()
+        store.write(rows, DATASET, mode="overwrite", partition_by=[RUN_LABEL])
 
 
 def overwrite_dataset(store, examples: DataFrame, at: dt.datetime | None = None,
@@ -192,19 +204,15 @@ def overwrite_dataset(store, examples: DataFrame, at: dt.datetime | None = None,
     # Materialised before the overwrite: the old table is never read while
     # it is being replaced.
     stamped = stamped.checkpoint()
-    spark = store.spark
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        store.write(stamped, DATASET, mode="overwrite", partition_by=[RUN_LABEL])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    store.write(stamped, DATASET, mode="overwrite", partition_by=[RUN_LABEL])
     return _dataset_table(store)
 
 
 def seed_store(store, tables: dict[str, DataFrame]) -> None:
-    """Load existing history and dataset tables into a new store."""
+    """Load existing history and dataset tables into a store that lacks them."""
     for name, df in tables.items():
+        if store.exists(name):
+            continue
         if name == DATASET:
             df = df.withColumn(RUN_LABEL, F.lit("seed"))
             store.write(df, name, mode="overwrite", partition_by=[RUN_LABEL])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -84,15 +85,17 @@ def run_validation(store, at: dt.datetime | None = None, strict: bool = False,
                    cfg: SkewConfig | None = None) -> DataFrame:
     """Check the stored tables, write the findings, record the run."""
     at = run_time(at)
+    report_id = uuid.uuid4().hex  # two runs may share a time
     try:
         ensure_tables(store, cfg)
         analysis = store.read(ANALYSIS)
         tables = {name: store.read(name) for name in SOURCE_TABLES}
         tables[ANALYSIS] = analysis
         tables[DATASET] = _dataset_table(store)
-        report = findings(tables, analysis).withColumn("checked_at", time_literal(at))
+        report = findings(tables, analysis).withColumn("checked_at", time_literal(at)) \
+            .withColumn("report_id", F.lit(report_id))
         store.write(report, REPORT, mode="append")
-        out = store.read(REPORT).where(F.col("checked_at") == time_literal(at)) \
+        out = store.read(REPORT, report.schema).where(F.col("report_id") == report_id) \
             .select(*FINDING_COLUMNS)
         if strict and out.where(F.col("severity") == F.lit("warn")).limit(1).count():
             raise ValueError("validation found warnings")

@@ -36,11 +36,17 @@ class ParquetStore:
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode(mode)
+        # An overwrite replaces the whole table, whatever the session's default says.
+        writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+        """Write the partitions that ``df`` has rows for, in one commit; others stay."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(*partition_by).parquet(self.path(name))
+
     def create_empty(self, name: str, schema) -> None:
         """Create an empty table with ``schema`` (schema-only files)."""
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
@@ -76,6 +82,14 @@ class CatalogStore:
         else:
             df.write.insertInto(self.path(name))
 
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+        """Write the partitions that ``df`` has rows for; others stay."""
+        if self.exists(name):
+            df.select(self.read(name).columns).write.option("partitionOverwriteMode", "dynamic") \
+                .insertInto(self.path(name), overwrite=True)
+        else:
+            self.write(df, name, mode="overwrite", partition_by=partition_by)
+
     def create_empty(self, name: str, schema) -> None:
         self.spark.createDataFrame([], schema).write.mode("overwrite") \
             .format("parquet").saveAsTable(self.path(name))

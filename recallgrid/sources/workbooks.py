@@ -74,7 +74,8 @@ def header_names(cells: DataFrame) -> DataFrame:
 
     Columns run from 1 to the widest used column of the file's first sheet.
     A column without a header cell is named 'Unnamed: k-1'; the second,
-    third .. use of a name gets '.1', '.2' ..
+    third .. use of a name gets '.1', '.2' .., or the next number that gives a
+    name no other column of the file has.
     """
     sheet = first_sheet(cells)
     width = sheet.groupBy("file_id").agg(F.max("col_no").alias("_w"))
@@ -84,10 +85,21 @@ def header_names(cells: DataFrame) -> DataFrame:
     named = cols.join(heads, ["file_id", "col_no"], "left").withColumn(
         "_name", F.coalesce(F.col("_h"), F.concat(F.lit("Unnamed: "), (F.col("col_no") - 1).cast("string"))))
     use = F.row_number().over(Window.partitionBy("file_id", "_name").orderBy("col_no")) - 1
-    return named.withColumn("_use", use).select(
-        "file_id", "col_no",
-        F.when(F.col("_use") == 0, F.col("_name"))
-        .otherwise(F.concat(F.col("_name"), F.lit("."), F.col("_use").cast("string"))).alias("column_name"))
+    columns = named.withColumn("_use", use).groupBy("file_id").agg(
+        F.array_sort(F.collect_list(F.struct("col_no", "_name", "_use"))).alias("_cols"))
+    # Names are given from left to right; a sheet has at most 16,384 columns.
+    taken = F.transform("_cols", lambda c: c["_name"])
+
+    def name_next(given, c):
+        numbered = F.transform(F.sequence(c["_use"], c["_use"] + F.size(taken)),
+                               lambda k: F.concat(c["_name"], F.lit("."), k.cast("string")))
+        free = F.element_at(F.array_except(numbered, F.concat(taken, given)), 1)
+        return F.concat(given, F.array(F.when(c["_use"] == 0, c["_name"]).otherwise(free)))
+
+    names = F.aggregate("_cols", F.array().cast("array<string>"), name_next)
+    return columns.select("file_id", F.explode(F.arrays_zip(F.transform("_cols", lambda c: c["col_no"]).alias("col_no"),
+                                                            names.alias("column_name"))).alias("_c")) \
+        .select("file_id", "_c.col_no", "_c.column_name")
 
 
 def workbook_rows(landed: DataFrame, cells: DataFrame) -> DataFrame:

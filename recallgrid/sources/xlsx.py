@@ -43,7 +43,9 @@ def _col_index(ref: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+    """The text of a string item: its own and that of its runs, without phonetic guides."""
+    parts = el.findall("m:t", NS) + el.findall("m:r/m:t", NS)
+    return "".join(t.text or "" for t in parts)
 
 
 def _is_date_format(code: str) -> bool:
@@ -87,9 +89,13 @@ def decode_workbook(file_id: int, content: bytes) -> list[tuple]:
     rows = []
     for sheet_no, path in enumerate(_sheet_paths(z), start=1):
         root = ET.fromstring(z.read(path))
+        row_no = 0
         for row in root.iterfind("m:sheetData/m:row", NS):
-            row_no = int(row.get("r"))
+            # References are optional: without one, a row or cell follows the one before.
+            row_no = int(row.get("r", row_no + 1))
+            col_no = 0
             for c in row.iterfind("m:c", NS):
+                col_no = _col_index(c.get("r")) if c.get("r") else col_no + 1
                 kind = c.get("t", "n")
                 v = c.find("m:v", NS)
                 if kind == "inlineStr":
@@ -102,7 +108,7 @@ def decode_workbook(file_id: int, content: bytes) -> list[tuple]:
                 else:
                     text = v.text
                 is_date = kind == "n" and int(c.get("s", "0")) in dates
-                rows.append((file_id, sheet_no, row_no, _col_index(c.get("r")), kind, is_date,
+                rows.append((file_id, sheet_no, row_no, col_no, kind, is_date,
                              text, None))
     return rows
 

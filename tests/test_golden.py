@@ -12,7 +12,7 @@ from recallgrid.operators.skew import SkewConfig
 from .fixtures import EXPECTED_SENTENCES, golden_sources
 
 # Tiny bounds so that every key with more than three rows is split.
-SPLIT_ALL = SkewConfig(rows_per_task=3, max_hot_keys=100, max_buckets=4, sample_fraction=1.0)
+SPLIT_ALL = SkewConfig(parts=40)
 
 
 def _bag(df):
@@ -91,6 +91,6 @@ def test_rule_counts_cover_all_rules(spark):
 def test_sampled_salting_gives_same_rows(spark, medium):
     from recallgrid.sources.tables import read_sources
     src = read_sources(spark, medium)
-    sampled = SkewConfig(rows_per_task=200, max_hot_keys=50, max_buckets=8, sample_fraction=0.3)
+    sampled = SkewConfig(parts=40)
     assert _bag(analysis.risk_analysis(src)) == _bag(analysis.risk_analysis(src, sampled))
     assert _bag(dataset.dataset_candidates(src)) == _bag(dataset.dataset_candidates(src, sampled))

@@ -50,7 +50,7 @@ def _expected_rows(n, i, c) -> int:
 @given(notice_rows, inspection_rows, company_rows)
 def test_fanout_formula_and_totals(spark, n, i, c):
     src = _sources(spark, n, i, c)
-    rows = analysis.risk_analysis(src, SkewConfig(rows_per_task=2, max_buckets=3, sample_fraction=1.0))
+    rows = analysis.risk_analysis(src, SkewConfig(parts=40))
     expected = _expected_rows(n, i, c)
     assert rows.count() == expected
     by_type = sum(r.total_count for r in quality.hazard_by_type(rows).collect())
