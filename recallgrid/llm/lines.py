@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallgrid.llm.links import BROADCAST_ROWS, linked_groups, only_ids
+from recallgrid.llm.links import BROADCAST_ROWS, linked_groups, only_ids, pair_ends
 from recallgrid.session import checkpoint_root, scratch_path
 
 BLOCKS = 4
@@ -84,7 +84,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 4)
         return lengths & (F.bit_count(F.col(f"{x}.simhash").bitwiseXOR(F.col(f"{y}.simhash"))) <= NEAR_BITS)
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().checkpoint()
+        ends = pair_ends(pairs, "node").checkpoint()
         texts = only_ids(lines.select(F.xxhash64("line").alias("node"), "line"), ends, "node") \
             .groupBy("node").agg(F.min("line").alias("line")).checkpoint()
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a") \

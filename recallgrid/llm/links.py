@@ -19,13 +19,27 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallgrid.session import checkpoint_root
+from recallgrid.session import checkpoint_root, scratch_path
 
 
 #: Ids that may be broadcast: 16 MB of longs.
 BROADCAST_ROWS = 2_000_000
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to the session's shared storage and read them back: cuts lineage, and
+    takes less space than a checkpoint of wide rows."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def pair_ends(pairs: DataFrame, name: str) -> DataFrame:
+    """The distinct ids in pairs (a, b); each side is made distinct before the two meet."""
+    sides = [pairs.select(F.col(c).alias(name)).distinct() for c in ("a", "b")]
+    return sides[0].unionByName(sides[1]).distinct()
+
+
 def only_ids(rows: DataFrame, ids: DataFrame, on: str) -> DataFrame:
     """The rows whose ``on`` is among the stored ids.  A short list goes to every task, so
     that wide rows needn't move; a longer one is joined by a shuffle."""
@@ -82,8 +96,8 @@ def linked_groups(items: DataFrame, n_keys: int, close: Callable[[str, str], Col
     crowded = placed.groupBy("place", "key").agg(
         F.min(F.struct(rank.alias("rank"), "node"))["node"].alias("leader"), F.count(F.lit(1)).alias("n")) \
         .where("n > 1").drop("n").checkpoint()
-    members = placed.join(crowded, ["place", "key"]).checkpoint()
-    signatures = items.join(members.select("node").distinct(), "node").checkpoint()
+    members = stored(placed.join(crowded, ["place", "key"]), "members")
+    signatures = stored(items.join(members.select("node").distinct(), "node"), "signatures")
 
     def signed(pairs: DataFrame) -> DataFrame:
         left = signatures.select(F.col("node").alias("a"), F.col("signature").alias("signature_a"))
@@ -95,11 +109,11 @@ def linked_groups(items: DataFrame, n_keys: int, close: Callable[[str, str], Col
     links = confirm(signed(with_leaders).checkpoint()).select("a", "b").checkpoint()
     components = connected_components(links)
 
-    labelled = members.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")).select("node", "place", "key", "component").checkpoint()
+    labelled = stored(members.join(components, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")).select("node", "place", "key", "component"), "labelled")
     divided = labelled.groupBy("place", "key").agg(
         F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("place", "key")
-    divided = labelled.join(divided, ["place", "key"]).join(signatures, "node").checkpoint()
+    divided = stored(labelled.join(divided, ["place", "key"]).join(signatures, "node"), "divided")
     left, right = divided.alias("x"), divided.alias("y")
     # A pair that shares several keys is compared under the first of them.
     met_before = F.lit(False)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallgrid.llm.links import linked_groups, only_ids
+from recallgrid.llm.links import linked_groups, only_ids, pair_ends
 from recallgrid.llm.textarrays import Texts, mix, text_slices
 from recallgrid.session import scratch_path
 
@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8,
         return sizes & (reduce(lambda a, b: a + b, differ) <= int(most))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+        ends = pair_ends(pairs, "doc_id").checkpoint()
         sets = only_ids(texts, ends, "doc_id").dropDuplicates(["doc_id"]) \
             .mapInArrow(lambda b: _shingle_sets(b, words), "node long, shingles array<long>").checkpoint()
         joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("in_a")), "a") \
