@@ -1,9 +1,11 @@
 """Fuzzy line deduplication across documents, in DataFrame operations only.
 
 Lines are compared in lower case with letters and digits only.  Each gets a 64-bit
-SimHash of its distinct words (else frequent words would make all lines alike).  By the pigeonhole principle, two hashes that differ in fewer than
-BLOCKS bits agree in one of BLOCKS blocks, so lines of about the same length are candidates
-if they share a block, and links if their edit similarity is high enough.  Of each group
+SimHash of its distinct words (else frequent words would make all lines alike).  The hash
+is cut into BLOCKS blocks.  By the pigeonhole principle, two hashes that differ in at most
+BLOCKS - 2 bits agree in two blocks, so lines of about the same length are candidates if
+they share two blocks, and links if their edit similarity is high enough.  Two blocks have
+some 21 bits, so that unlike lines of one length rarely share them.  Of each group
 of linked lines, the first occurrence in the corpus stays.
 """
 
@@ -11,50 +13,62 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallgrid.llm.links import BROADCAST_ROWS, linked_groups, only_ids, pair_ends
-from recallgrid.session import checkpoint_root, scratch_path
+from recallgrid.llm.links import BROADCAST_KEYS, BROADCAST_ROWS, linked_groups, only_ids, pair_ends, stored
+from recallgrid.session import checkpoint_root
 
-BLOCKS = 4
+BLOCKS = 6
+_PAIRS_OF_BLOCKS = list(combinations(range(BLOCKS), 2))
 #: Unequal bits up to which two lines are worth comparing letter by letter.
 NEAR_BITS = 14
 #: Lines are compared with lines of up to this many times their length.
 LENGTH_STEP = 1.2
 
-_LANES = 0x0001000100010001  # four counters of 16 bits in one long
 
+def normalized(text: Column) -> Column:
+    """Text in lower case, with one space for whatever is no letter, digit or line end."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
-def normalized_lines(text: Column) -> Column:
-    """The lines of a text in lower case, with one space for whatever is no letter or digit."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-    return F.transform(F.split(plain, "\n"), F.trim)
 
+def _majority_bits(hashes: Column, lane: int) -> Column:
+    """Bit k is set if more than half of the hashes have it.
 
-def _bit_counts(word: Column) -> list[Column]:
-    """How many words have each bit set in their hash: 16 sums of four counters each.
-    A line of over 32,767 words overflows to null, and is then only matched exactly."""
-    h = F.xxhash64(word)
-    return [F.try_sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_LANES))).alias(f"b{i}") for i in range(16)]
+    A long holds 64 / lane counters, so ``lane`` sums count all bits.  With half the number
+    of hashes taken from a counter's limit, its second highest bit shows the majority; it
+    holds up to 2 ** (lane - 2) - 1 hashes.
+    """
+    ones = sum(1 << k for k in range(0, 64, lane))
+    limit = (1 << (lane - 2)) - 1
+    to_limit = (F.lit(limit) - F.floor(F.size(hashes) / 2)) * F.lit(ones)
+
+    def bits(i: int) -> Column:
+        counts = F.aggregate(hashes, F.lit(0).cast("long"),
+                             lambda total, h: total + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(ones)))
+        majority = (counts + to_limit).bitwiseAND(F.lit(ones << (lane - 2)))
+        return F.shiftleft(F.shiftrightunsigned(majority, lane - 2), i)
+
+    return reduce(lambda a, b: a.bitwiseOR(b), (bits(i) for i in range(lane)))
 
 
-def _simhash(words: Column) -> Column:
-    """Bit k is set if most of the words' hashes have it."""
-    bits = []
-    for i in range(16):
-        for lane in range(4):
-            count = F.shiftrightunsigned(F.col(f"b{i}"), 16 * lane).bitwiseAND(F.lit(0xFFFF))
-            bits.append(F.shiftleft((count * 2 > words).cast("long"), i + 16 * lane))
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+def simhash(hashes: Column) -> Column:
+    """SimHash of a line from the hashes of its distinct words, however many."""
+    n = F.size(hashes)
+    return F.when(n < 1 << 6, _majority_bits(hashes, 8)).when(n < 1 << 14, _majority_bits(hashes, 16)) \
+        .otherwise(_majority_bits(hashes, 32))
 
 
 def _block_keys(simhash: Column, length: Column) -> Column:
-    width = 64 // BLOCKS
+    """One key for each pair of blocks, with the magnitude of the length."""
     about = F.floor(F.log(length) / F.log(F.lit(LENGTH_STEP))).cast("long")
-    block = [F.shiftrightunsigned(simhash, width * k).bitwiseAND(F.lit((1 << width) - 1)) for k in range(BLOCKS)]
-    return F.array(*(F.shiftleft(b, 16).bitwiseOR(about) for b in block))
+    edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
+    masks = [(1 << edges[k + 1]) - (1 << edges[k]) for k in range(BLOCKS)]
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
+    return F.array(*(F.xxhash64(simhash.bitwiseAND(F.lit(signed(masks[i] | masks[j]))), about)
+                     for i, j in _PAIRS_OF_BLOCKS))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 4) -> DataFrame:
@@ -62,22 +76,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 4)
 
     docs: doc_id and text.  See ``drop_repeated_lines``.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(normalized_lines(F.col("text"))).alias("line_no", "line"))
-    path = scratch_path(spark, "lines")
-    words = lines.select("doc_id", "line_no", F.xxhash64("line").alias("node"), F.length("line").alias("length"),
-                         F.array_distinct(F.split("line", " ")).alias("words"))
-    words.select("doc_id", "line_no", "node", "length", F.explode("words").alias("word")) \
-        .groupBy("doc_id", "line_no", "node", "length").agg(F.count(F.lit(1)).alias("n"), *_bit_counts(F.col("word"))) \
-        .where(F.col("n") >= min_words) \
-        .select("doc_id", "line_no", "node", "length", _simhash(F.col("n")).alias("simhash")).write.parquet(path)
-    placed = spark.read.parquet(path)
-
-    items_path = scratch_path(spark, "distinct-lines")
-    placed.groupBy("node").agg(F.min("simhash").alias("simhash"), F.min("length").alias("length")) \
-        .select("node", _block_keys(F.col("simhash"), F.col("length")).alias("keys"), F.struct("simhash", "length").alias("signature")) \
-        .write.parquet(items_path)
+    checkpoint_root(docs.sparkSession)
+    docs = docs.where("doc_id is not null")
+    lines = docs.select("doc_id", F.posexplode(F.split(normalized(F.col("text")), "\n")).alias("line_no", "line")) \
+        .select("doc_id", "line_no", F.trim("line").alias("line"))
+    hashes = F.transform(F.array_distinct(F.split("line", " ")), lambda word: F.xxhash64(word))
+    placed = stored(lines.select("doc_id", "line_no", F.xxhash64("line").alias("node"), F.length("line").alias("length"),
+                                 hashes.alias("hashes")).where(F.size("hashes") >= min_words)
+                    .select("doc_id", "line_no", "node", "length", simhash(F.col("hashes")).alias("simhash")), "lines")
+
+    at = F.struct("doc_id", "line_no")
+    distinct = stored(placed.groupBy("node").agg(
+        F.min("simhash").alias("simhash"), F.min("length").alias("length"), F.min(at).alias("first"),
+        F.count(F.lit(1)).alias("n")), "distinct-lines")
 
     def close(x: str, y: str) -> Column:
         lengths = F.least(f"{x}.length", f"{y}.length") >= F.greatest(f"{x}.length", f"{y}.length") * similarity
@@ -85,24 +96,33 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 4)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         ends = pair_ends(pairs, "node").checkpoint()
-        texts = only_ids(lines.select(F.xxhash64("line").alias("node"), "line"), ends, "node") \
-            .groupBy("node").agg(F.min("line").alias("line")).checkpoint()
+        # Only the lines in question are read again, each where it occurs first.
+        wanted = only_ids(distinct, ends, "node").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+            F.collect_list(F.struct("node", "first.line_no")).alias("wanted")).checkpoint()
+        short = ends.count() <= BROADCAST_KEYS
+        texts = docs.join(F.broadcast(wanted) if short else wanted, "doc_id") \
+            .select(F.split("text", "\n").alias("parts"), "wanted") \
+            .select(F.inline(F.transform("wanted", lambda w: F.struct(
+                w["node"].alias("node"), F.trim(normalized(F.get("parts", w["line_no"]))).alias("line"))))) \
+            .where(F.xxhash64("line") == F.col("node")).dropDuplicates(["node"])
+        texts = stored(texts, "compared-lines")
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a") \
             .join(texts.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
         allowed = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * F.lit(1 - similarity) + 1e-9).cast("int")
         edits = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed)
         return both.where(edits >= 0).select("a", "b")
 
-    groups = linked_groups(spark.read.parquet(items_path), BLOCKS, close, confirm)
-    at = F.struct("doc_id", "line_no")
+    items = distinct.select("node", _block_keys(F.col("simhash"), F.col("length")).alias("keys"),
+                            F.struct("simhash", "length").alias("signature"))
+    groups = linked_groups(items, len(_PAIRS_OF_BLOCKS), close, confirm)
     # Lines on their own need no label: only lines with a copy or a link go on.
-    counted = placed.groupBy("node").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))
-    repeated = counted.join(groups, "node", "left").where("n > 1 or component is not null").withColumn(
-        "component", F.coalesce("component", "node")).checkpoint()
+    repeated = distinct.select("node", "first", "n").join(groups, "node", "left").where("n > 1 or component is not null") \
+        .select("node", "first", F.coalesce("component", "node").alias("component")).checkpoint()
     firsts = repeated.groupBy("component").agg(F.min("first").alias("first"))
     nodes = repeated.select("node", "component").join(firsts, "component").select("node", "first").checkpoint()
-    return placed.join(nodes, "node").where(at != F.col("first")).groupBy("doc_id").agg(
-        F.collect_set("line_no").alias("line_nos"))
+    short = nodes.count() <= BROADCAST_KEYS
+    return placed.join(F.broadcast(nodes) if short else nodes, "node").where(at != F.col("first")) \
+        .groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 4,

@@ -24,6 +24,8 @@ from recallgrid.session import checkpoint_root, scratch_path
 
 #: Ids that may be broadcast: 16 MB of longs.
 BROADCAST_ROWS = 2_000_000
+#: Rows of three longs that may be broadcast: 12 MB.
+BROADCAST_KEYS = 500_000
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -91,12 +93,13 @@ def linked_groups(items: DataFrame, n_keys: int, close: Callable[[str, str], Col
     """
     checkpoint_root(items.sparkSession)
     placed = items.select("node", F.posexplode("keys").alias("place", "key")).where("key is not null")
-    # The leader of a key is the item with the least hash, so that leaders differ by key.
-    rank = F.xxhash64("node", "place")
+    # Each place has its own order of items, so that leaders differ by key.
+    order = F.xxhash64("place")
     crowded = placed.groupBy("place", "key").agg(
-        F.min(F.struct(rank.alias("rank"), "node"))["node"].alias("leader"), F.count(F.lit(1)).alias("n")) \
-        .where("n > 1").drop("n").checkpoint()
-    members = stored(placed.join(crowded, ["place", "key"]), "members")
+        F.min(F.col("node").bitwiseXOR(order)).alias("least"), F.count(F.lit(1)).alias("n")) \
+        .where("n > 1").select("place", "key", F.col("least").bitwiseXOR(order).alias("leader")).checkpoint()
+    short = crowded.count() <= BROADCAST_KEYS
+    members = stored(placed.join(F.broadcast(crowded) if short else crowded, ["place", "key"]), "members")
     signatures = stored(items.join(members.select("node").distinct(), "node"), "signatures")
 
     def signed(pairs: DataFrame) -> DataFrame:
