@@ -3,8 +3,9 @@ validate.
 
 The landing table is a stream; every micro-batch with new files rebuilds the
 staging tables from the newest readable snapshot of each source, runs the
-ETL under a label derived from the batch id (so a replayed batch appends no
-examples twice) and validates only if the ETL succeeded.
+ETL under a label that names those snapshots (so a repeated load appends no
+examples twice) and validates only if the ETL succeeded.  A failed load is
+recorded and ends the refresh, so that its files are tried again next time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from .. import schemas
 from ..operators.skew import SkewConfig
@@ -27,11 +29,15 @@ from .intake import read_landing_stream
 
 def workbook_table(rows: DataFrame, schema) -> DataFrame:
     """Decoded workbook rows as a typed table with ``schema``'s columns
-    (absent columns NULL, unparseable numbers NULL)."""
+    (absent columns NULL).  A number may have a unit, as in ``1차``; text that
+    starts with no number is NULL."""
     cols = []
     for f in schema.fields:
         value = F.try_element_at(F.col("cells"), F.lit(f.name))
-        if f.dataType.simpleString() != "string":
+        if isinstance(f.dataType, NumericType):
+            number = F.regexp_extract(value, r"^\s*([+-]?\d+(?:\.\d+)?)", 1)
+            value = F.coalesce(value.try_cast(f.dataType), number.try_cast("decimal(38,9)").try_cast(f.dataType))
+        elif f.dataType.simpleString() != "string":
             value = value.try_cast(f.dataType)
         cols.append(value.alias(f.name))
     return rows.select(*cols)
@@ -49,6 +55,13 @@ def sources_from_workbooks(landed: DataFrame, cells: DataFrame) -> RecallSources
     return RecallSources(**tables)
 
 
+def snapshot_label(landed: DataFrame, cells: DataFrame) -> str:
+    """Names the snapshots that a refresh loads: one file per source."""
+    latest = latest_snapshot_per_source(landed, cells)
+    chosen = latest.where(F.col("source_name").isin(list(schemas.SOURCE_TABLES))).select("file_id").collect()
+    return "refresh-" + "-".join(str(n) for n in sorted(r["file_id"] for r in chosen))
+
+
 def run_refresh(spark: SparkSession, landing_folder: str, cells: DataFrame | None, store,
                 checkpoint: str, cfg: SkewConfig | None = None,
                 clock=None, files_root: str | None = None) -> DataFrame:
@@ -70,10 +83,8 @@ def run_refresh(spark: SparkSession, landing_folder: str, cells: DataFrame | Non
             decoded = ingest_landed_files(spark, landed, files_root) \
                 .where(F.col("error").isNull()).drop("error")
         src = sources_from_workbooks(landed, decoded)
-        try:
-            run_etl(src, store, clock(), label=f"refresh-{batch_id}", cfg=cfg)
-        except Exception:
-            return  # recorded as a failed ETL run; validation is skipped
+        # A failure is recorded by the run and fails the batch: the stream keeps its files for the next attempt.
+        run_etl(src, store, clock(), label=snapshot_label(landed, decoded), cfg=cfg)
         run_validation(store, clock(), cfg=cfg)
 
     query = read_landing_stream(spark, landing_folder).writeStream \

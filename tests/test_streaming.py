@@ -6,11 +6,15 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import LongType, StructField, StructType
+
 from recallgrid.plans import etl
 from recallgrid.sources.stores import ParquetStore
 from recallgrid.sources.tables import read_table
 from recallgrid.streaming.intake import INTAKE_COLUMNS, distinct_contents, run_intake
-from recallgrid.streaming.refresh import run_refresh
+from recallgrid.streaming.refresh import run_refresh, workbook_table
 
 
 def _bag(df):
@@ -73,13 +77,26 @@ class _FailingAnalysisStore(ParquetStore):
         super().write(df, name, mode, partition_by)
 
 
-def test_refresh_skips_validation_after_failed_etl(spark, small):
+def test_failed_refresh_is_recorded_and_tried_again(spark, small):
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     _move_parts_df(spark, read_table(spark, small, "landed_file"), landing, "landed_file-1")
-    store = _FailingAnalysisStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    folder, progress = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("store-", "progress-"))
     cells = read_table(spark, small, "sheet_cell")
-    hist = run_refresh(spark, landing, cells, store, tempfile.mkdtemp(prefix="progress-", dir="/tmp"))
-    rows = hist.collect()
+    with pytest.raises(StreamingQueryException):
+        run_refresh(spark, landing, cells, _FailingAnalysisStore(spark, folder), progress)
+    store = ParquetStore(spark, folder)
+    rows = store.read("run_history").collect()
     assert [(r.process_name, r.status) for r in rows] == [("ETL 프로세스", "실패")]
     assert "not writable" in rows[0].error_message
     assert not store.exists("training_example")
+
+    run_refresh(spark, landing, cells, store, progress)
+    rows = store.read("run_history").orderBy("id").collect()
+    assert len(rows) == 3 and rows[1].process_name == "ETL 프로세스" and rows[1].status != "실패"
+
+
+def test_numbers_with_a_unit(spark):
+    texts = ["1차", " 2 ", "3.0", "차", "", None]  # made up for the test
+    rows = spark.createDataFrame([({"doc_cycl": t},) for t in texts], "cells map<string,string>")
+    table = workbook_table(rows, StructType([StructField("doc_cycl", LongType())]))
+    assert [r.doc_cycl for r in table.collect()] == [1, 2, 3, None, None, None]
