@@ -1,10 +1,10 @@
-"""Approximate nearest neighbours over balanced posting lists.
+"""Exact nearest neighbours over lists of close vectors.
 
-Centroids from a bounded sample cut the vectors into lists of about equal length.  A vector
-near a boundary is in the lists of all centroids that are nearly as close as the nearest, so a
-query finds its neighbours in few lists.  Centroids are searched over a graph of their
-neighbours, which every task holds in memory, and a query skips lists whose centroid is much
-farther than the nearest.  Long lists are cut into chunks, which tasks search separately.
+Centroids from a bounded sample cut the vectors into lists, and of each list the distance from
+its centroid to its farthest vector is known.  A query first searches the list of its nearest
+centroid.  By the triangle inequality, the neighbours found there rule out lists that are too
+far away to hold a nearer one; it then searches all others, however many they are.  Long lists
+are cut into chunks, which tasks search separately.
 """
 
 from __future__ import annotations
@@ -20,12 +20,10 @@ from recallgrid.session import scratch_path
 
 #: The centroids are fitted on at most about so many vectors, chosen by a hash of the id.
 SAMPLE_VECTORS = 20_000
-LIST_VECTORS = 500
-MAX_LISTS = 2_000
-#: A vector joins, and a query searches, lists up to this many times as far as the nearest.
-JOIN_RATIO, SEARCH_RATIO = 1.1, 1.5
-MAX_COPIES, MAX_SEARCHED = 4, 32
-CHUNK = 4096
+#: A query has a row for each list that it searches, so lists are few and long.
+LIST_VECTORS = 16_384
+MIN_LISTS, MAX_LISTS = 64, 2_000
+CHUNK = 32_768
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -54,47 +52,34 @@ def balanced_centroids(points: np.ndarray, most: int, seed: int = 5) -> np.ndarr
     return np.array(out).reshape(-1, points.shape[1])
 
 
-class CentroidGraph:
-    """Every centroid knows its nearest ones and a few others; a search walks from a few
-    entries to ever closer neighbours, for many vectors at once."""
-
-    def __init__(self, centroids: np.ndarray, near: int = 12, far: int = 4):
-        self.centroids = centroids
-        n = len(centroids)
-        order = np.argsort(distances(centroids, centroids), axis=1)[:, :near + 1]
-        others = np.random.default_rng(3).integers(0, n, (n, far))
-        self.neighbours = np.concatenate([order, others], 1)
-
-    def search(self, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centroids found for each vector and their distances, nearest first."""
-        n, width = len(self.centroids), min(count, len(self.centroids))
-        rows = np.arange(len(vectors))[:, None]
-        beam = np.broadcast_to(np.linspace(0, n - 1, width).astype(int), (len(vectors), width))
-        norms = (self.centroids ** 2).sum(1)
-        while True:
-            found = np.sort(np.concatenate([beam, self.neighbours[beam].reshape(len(vectors), -1)], 1), axis=1)
-            d = norms[found] - 2 * np.einsum("vcd,vd->vc", self.centroids[found], vectors)
-            d[:, 1:][found[:, 1:] == found[:, :-1]] = np.inf
-            best = np.argsort(d, axis=1, kind="stable")[:, :width]
-            new = found[rows, best]
-            if (new == beam).all():
-                exact = np.sqrt(((self.centroids[new] - vectors[:, None]) ** 2).sum(2))
-                return new, exact
-            beam = new
-
-
-def _in_lists(graph: CentroidGraph, ratio: float, most: int):
-    """Give each vector a row for every list whose centroid is close enough."""
+def _in_own_list(centroids: np.ndarray):
+    """Add to each vector the list of its nearest centroid, and how far that is."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                vectors = np.stack(batch.column("vector").to_numpy(zero_copy_only=False))
+                own = distances(vectors, centroids).argmin(1)
+                far = np.sqrt(((vectors - centroids[own]) ** 2).sum(1))
+                yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array(far), *batch.columns],
+                                                 ["list", "far", *batch.schema.names])
+    return run
+
+
+def _in_open_lists(centroids: np.ndarray, radii: np.ndarray):
+    """Give each query a row for every other list that may hold a vector within its ``reach``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
                 vectors = np.stack(batch.column("vector").to_numpy(zero_copy_only=False))
-                lists, far = graph.search(vectors, most)
-                row, place = np.nonzero(far <= far[:, :1] * ratio + 1e-12)
+                far = np.stack([np.sqrt(((centroids - v) ** 2).sum(1)) for v in vectors])
+                reach = batch.column("reach").to_numpy(zero_copy_only=False)[:, None]
+                ruled_out = far - radii > reach + 1e-9 * (far + radii)  # rounding rules out none
+                ruled_out[np.arange(len(vectors)), batch.column("list").to_numpy(zero_copy_only=False)] = True
+                row, place = np.nonzero(~ruled_out)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lists[row, place].astype(np.int32)), *(c.take(pa.array(row)) for c in batch.columns)],
-                    ["list", *batch.schema.names])
+                    [pa.array(place.astype(np.int32)), *(batch.column(c).take(pa.array(row)) for c in ("vec_id", "vector"))],
+                    ["list", "vec_id", "vector"])
     return run
 
 
@@ -105,28 +90,34 @@ def _search_chunk(count: int):
             return schema.empty_table()
         ids = stored.column("vec_id").to_numpy()
         vectors = np.stack(stored.column("vector").to_numpy())
+        query_ids = queries.column("vec_id").to_numpy()
+        asked = np.stack(queries.column("vector").to_numpy())
+        # By so much, fast distances may misplace a vector.
+        longest = np.sqrt((vectors ** 2).sum(1).max())
+        rounding = 4 * np.finfo(float).eps * vectors.shape[1] * (np.sqrt((asked ** 2).sum(1)) + longest) ** 2
         out = []
-        for query_id, query in zip(queries.column("vec_id").to_pylist(), queries.column("vector").to_numpy()):
-            d = np.sqrt(((vectors - query) ** 2).sum(1))
-            d[ids == query_id] = np.inf
-            if len(d) > count:  # all that tie with the last one stay for the order by id
-                near = np.flatnonzero(d <= np.partition(d, count - 1)[count - 1])
-            else:
-                near = np.arange(len(d))
-            near = near[np.lexsort((ids[near], d[near]))][:count]
-            near = near[np.isfinite(d[near])]
-            out.append((np.full(len(near), query_id), ids[near], d[near]))
+        for start in range(0, len(asked), 64):
+            for i, fast in enumerate(distances(asked[start:start + 64], vectors), start):
+                fast[ids == query_ids[i]] = np.inf
+                near = np.arange(len(fast))
+                if len(fast) > count:  # all that may tie with the last one stay for the order by id
+                    near = np.flatnonzero(~(fast > np.partition(fast, count - 1)[count - 1] + rounding[i]))
+                near = near[ids[near] != query_ids[i]]
+                d = np.sqrt(((vectors[near] - asked[i]) ** 2).sum(1))
+                best = np.lexsort((ids[near], d))[:count]
+                best = best[np.isfinite(d[best])]
+                out.append((np.full(len(best), query_ids[i]), ids[near[best]], d[best]))
         return pa.table([np.concatenate(c) for c in zip(*out)], schema=schema)
     return run
 
 
 def nearest_vectors(vectors: DataFrame, is_query, count: int = 10, id_column: str = "vec_id",
                     vector_column: str = "embedding") -> DataFrame:
-    """The ``count`` nearest vectors found for every query row, its own id excepted.
+    """The ``count`` nearest vectors of every query row, its own id excepted.
 
     is_query, a condition over vec_id, picks the queries.  Returns query_id, rank (from 1),
     vec_id and score, the Euclidean distance in double precision; ties go to the smaller id.
-    Every vector is indexed.  Vectors that are null, zero, or hold null or non-finite parts take
+    The result is exact.  Vectors that are null, zero, or hold null or non-finite parts take
     no part, nor do those of another length than most, or with a null id; an id that repeats
     counts once.  Other columns are left out.
     """
@@ -148,32 +139,34 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 10, id_column: st
     sampled = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).orderBy("vec_id") \
         .select("vector").toPandas()["vector"]
     sample = np.stack(sampled.to_numpy()) if len(sampled) else np.zeros((1, lengths["length"]))
-    lists = min(MAX_LISTS, -(-total // LIST_VECTORS))
-    graph = CentroidGraph(balanced_centroids(sample, -(-len(sample) // lists)))
-
-    def found(queries: DataFrame, ratio: float, most: int) -> DataFrame:
-        in_lists = "list int, vec_id long, vector array<double>"
-        postings = usable.mapInArrow(_in_lists(graph, JOIN_RATIO, MAX_COPIES), in_lists)
-        asked = queries.mapInArrow(_in_lists(graph, ratio, most), in_lists)
+    lists = min(MAX_LISTS, max(MIN_LISTS, -(-total // LIST_VECTORS)))
+    centroids = balanced_centroids(sample, -(-len(sample) // lists))
+    in_list = "list int, far double, vec_id long, vector array<double>"
+    placed = usable.mapInArrow(_in_own_list(centroids), in_list)
+    radii = np.full(len(centroids), -np.inf)  # lists without a vector are never searched
+    for row in placed.groupBy("list").agg(F.max("far").alias("radius")).collect():
+        radii[row["list"]] = row["radius"]
+
+    def found(asked: DataFrame) -> DataFrame:
         # One row per list: how many chunks its vectors and its queries are dealt to.
         chunks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias(name))
-        sizes = F.broadcast(chunks(postings, "parts").join(chunks(asked, "sides"), "list").checkpoint())
+        sizes = F.broadcast(chunks(placed, "parts").join(chunks(asked, "sides"), "list").checkpoint())
         every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
         own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
         left = asked.join(sizes, "list").withColumn("side", own("sides")).withColumn("part", every("parts"))
-        right = postings.join(sizes, "list").withColumn("part", own("parts")).withColumn("side", every("sides"))
+        right = placed.join(sizes, "list").withColumn("part", own("parts")).withColumn("side", every("sides"))
         key = ["list", "part", "side"]
         return left.select(*key, "vec_id", "vector").groupBy(*key).cogroup(
             right.select(*key, "vec_id", "vector").groupBy(*key)).applyInArrow(
-            _search_chunk(count), "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
-
-    queries = usable.where(is_query)
-    near = found(queries, SEARCH_RATIO, MAX_SEARCHED).checkpoint()
-    # Queries whose lists hold too few vectors go through all lists.
-    enough = near.groupBy("query_id").count().where(F.col("count") >= min(count, total - 1))
-    lacking = queries.join(enough, F.col("vec_id") == F.col("query_id"), "left_anti").checkpoint()
-    if not lacking.isEmpty():
-        more = found(lacking, float("inf"), len(graph.centroids))
-        near = near.join(lacking, near["query_id"] == lacking["vec_id"], "left_anti").unionByName(more)
+            _search_chunk(count), "query_id long, vec_id long, score double")
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return near.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    nearest = lambda rows: rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    queries = usable.where(is_query).mapInArrow(_in_own_list(centroids), in_list)
+    near = nearest(found(queries)).select("query_id", "vec_id", "score").checkpoint()
+    # Whoever has found too few looks everywhere.
+    reach = near.groupBy("query_id").agg(F.max("score").alias("reach"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= count)
+    open_queries = queries.join(reach, F.col("vec_id") == F.col("query_id"), "left").select(
+        "list", "vec_id", "vector", F.coalesce("reach", F.lit(float("inf"))).alias("reach"))
+    more = found(open_queries.mapInArrow(_in_open_lists(centroids, radii), "list int, vec_id long, vector array<double>"))
+    return nearest(near.unionByName(more)).select("query_id", "rank", "vec_id", "score")

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,6 +219,20 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 300
 
 
+def test_nearest_vectors_of_a_large_table_are_exact(spark):
+    """Vectors without clusters: neighbours lie in far more lists than the nearest few."""
+    points = np.random.default_rng(10).normal(size=(40_000, 32))
+    points /= np.sqrt((points ** 2).sum(1))[:, None]
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(points)), "embedding": list(points)}))
+    found = {}
+    for r in nearest.nearest_vectors(table, F.col("vec_id") % 400 == 0).collect():
+        found.setdefault(r["query_id"], {})[r["rank"]] = r["vec_id"]
+    for q in range(0, len(points), 400):
+        d = ((points - points[q]) ** 2).sum(1)
+        d[q] = np.inf
+        assert found[q] == dict(enumerate(np.argsort(d)[:10].tolist(), 1))
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a b\r\nc/%20", "x" * 200), (2, None, "x" * 200), (3, "u", None), (4, "u", ""), (5, 'it\'s "q" 한', "é\r\n\r\nWARC/1.1")]
     found = warc.archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
