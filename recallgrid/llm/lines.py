@@ -1,19 +1,18 @@
 """Fuzzy line deduplication across documents, in DataFrame operations only.
 
-Lines are compared in lower case with letters and digits only.  Each gets a 64-bit
-SimHash of its distinct words (else frequent words would make all lines alike).  The hash
-is cut into BLOCKS blocks.  By the pigeonhole principle, two hashes that differ in at most
-BLOCKS - 2 bits agree in two blocks, so lines of about the same length are candidates if
-they share two blocks, and links if their edit similarity is high enough.  Two blocks have
-some 21 bits, so that unlike lines of one length rarely share them.  Of each group
-of linked lines, the first occurrence in the corpus stays.
+Lines are compared in lower case with letters and digits only.  Every run of a few words
+has a hash, and lines are candidates if they share one of their KEYS least hashes: a changed,
+added or missing word spoils only the runs that hold it, wherever it stands and however it
+changes the line's length.  Candidates of about the same length, whose 64-bit SimHashes of
+distinct words aren't as far apart as those of unlike lines, are compared letter by letter,
+and linked if their edit similarity is high enough.  Of each group of linked lines, the first
+occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +20,13 @@ from pyspark.sql import functions as F
 from recallgrid.llm.links import BROADCAST_KEYS, BROADCAST_ROWS, linked_groups, only_ids, pair_ends, stored
 from recallgrid.session import checkpoint_root
 
-BLOCKS = 6
-_PAIRS_OF_BLOCKS = list(combinations(range(BLOCKS), 2))
-#: Unequal bits up to which two lines are worth comparing letter by letter.
-NEAR_BITS = 14
-#: Lines are compared with lines of up to this many times their length.
-LENGTH_STEP = 1.2
+#: So many of a line's least hashes of word runs are its keys.
+KEYS = 6
+#: Runs have SHORT_RUN words in lines of up to LONG_LINE + 1 words, and one more in lines of at
+#: least LONG_LINE; lines in between have both, so that one word more or less parts no pair.
+SHORT_RUN, LONG_LINE = 3, 7
+#: Unequal bits up to which two lines are worth comparing letter by letter; unlike lines have about 32.
+NEAR_BITS = 22
 
 
 def normalized(text: Column) -> Column:
@@ -61,14 +61,24 @@ def simhash(hashes: Column) -> Column:
         .otherwise(_majority_bits(hashes, 32))
 
 
-def _block_keys(simhash: Column, length: Column) -> Column:
-    """One key for each pair of blocks, with the magnitude of the length."""
-    about = F.floor(F.log(length) / F.log(F.lit(LENGTH_STEP))).cast("long")
-    edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
-    masks = [(1 << edges[k + 1]) - (1 << edges[k]) for k in range(BLOCKS)]
-    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
-    return F.array(*(F.xxhash64(simhash.bitwiseAND(F.lit(signed(masks[i] | masks[j]))), about)
-                     for i, j in _PAIRS_OF_BLOCKS))
+def _run_keys(words: Column) -> Column:
+    """The least hashes of runs of words; the line's start and end count as a word each."""
+    ends = F.array(F.lit(0).cast("long"))
+    hashes = F.concat(ends, F.transform(words, lambda word: F.xxhash64(word)), ends)
+    none = F.array().cast("array<long>")
+
+    def keys(h: Column) -> Column:
+        n = F.size(h) - 2
+
+        def least(run: int) -> Column:
+            runs = F.transform(F.sequence(F.lit(0), n + 2 - run), lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(run))))
+            return F.slice(F.sort_array(F.array_distinct(runs)), 1, KEYS)
+
+        return F.concat(F.when(n <= LONG_LINE + 1, least(SHORT_RUN)).otherwise(none),
+                        F.when(n >= LONG_LINE, least(SHORT_RUN + 1)).otherwise(none))
+
+    # As a variable, the hashes are computed once for the line, not again for every run.
+    return F.get(F.transform(F.array(hashes), keys), F.lit(0))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 4) -> DataFrame:
@@ -82,12 +92,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 4)
         .select("doc_id", "line_no", F.trim("line").alias("line"))
     hashes = F.transform(F.array_distinct(F.split("line", " ")), lambda word: F.xxhash64(word))
     placed = stored(lines.select("doc_id", "line_no", F.xxhash64("line").alias("node"), F.length("line").alias("length"),
-                                 hashes.alias("hashes")).where(F.size("hashes") >= min_words)
-                    .select("doc_id", "line_no", "node", "length", simhash(F.col("hashes")).alias("simhash")), "lines")
+                                 hashes.alias("hashes"), "line").where(F.size("hashes") >= min_words)
+                    .select("doc_id", "line_no", "node", "length", simhash(F.col("hashes")).alias("simhash"),
+                            _run_keys(F.split("line", " ")).alias("keys")), "lines")
 
     at = F.struct("doc_id", "line_no")
     distinct = stored(placed.groupBy("node").agg(
-        F.min("simhash").alias("simhash"), F.min("length").alias("length"), F.min(at).alias("first"),
+        F.min("simhash").alias("simhash"), F.min("keys").alias("keys"), F.min("length").alias("length"), F.min(at).alias("first"),
         F.count(F.lit(1)).alias("n")), "distinct-lines")
 
     def close(x: str, y: str) -> Column:
@@ -112,9 +123,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 4)
         edits = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed)
         return both.where(edits >= 0).select("a", "b")
 
-    items = distinct.select("node", _block_keys(F.col("simhash"), F.col("length")).alias("keys"),
-                            F.struct("simhash", "length").alias("signature"))
-    groups = linked_groups(items, len(_PAIRS_OF_BLOCKS), close, confirm)
+    items = distinct.select("node", "keys", F.struct("simhash", "length").alias("signature"))
+    groups = linked_groups(items, None, close, confirm)
     # Lines on their own need no label: only lines with a copy or a link go on.
     repeated = distinct.select("node", "first", "n").join(groups, "node", "left").where("n > 1 or component is not null") \
         .select("node", "first", F.coalesce("component", "node").alias("component")).checkpoint()

@@ -83,18 +83,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.select("node", F.col("to").alias("component")).unionByName(roots)
 
 
-def linked_groups(items: DataFrame, n_keys: int, close: Callable[[str, str], Column],
+def linked_groups(items: DataFrame, n_keys: int | None, close: Callable[[str, str], Column],
                   confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components of items that true links connect: (node, component), without lone items.
 
     items: node (long, unique), keys (array of n_keys longs; a null key is shared with
-    nothing) and signature, stored, as they are read several times.  close(x, y) compares the signatures in two columns cheaply and may
+    nothing; if n_keys is None, keys are sets of any size, equal at any place) and signature, stored, as they are read several times.  close(x, y) compares the signatures in two columns cheaply and may
     err only towards true.  confirm takes distinct pairs (a, b) and keeps the true links.
     """
     checkpoint_root(items.sparkSession)
     placed = items.select("node", F.posexplode("keys").alias("place", "key")).where("key is not null")
-    # Each place has its own order of items, so that leaders differ by key.
-    order = F.xxhash64("place")
+    if n_keys is None:
+        placed = placed.withColumn("place", F.lit(0))
+    # Each place, or key of a set, has its own order of items, so that leaders differ by key.
+    order = F.xxhash64("key" if n_keys is None else "place")
     crowded = placed.groupBy("place", "key").agg(
         F.min(F.col("node").bitwiseXOR(order)).alias("least"), F.count(F.lit(1)).alias("n")) \
         .where("n > 1").select("place", "key", F.col("least").bitwiseXOR(order).alias("leader")).checkpoint()
@@ -120,11 +122,12 @@ def linked_groups(items: DataFrame, n_keys: int, close: Callable[[str, str], Col
     left, right = divided.alias("x"), divided.alias("y")
     # A pair that shares several keys is compared under the first of them.
     met_before = F.lit(False)
-    for i in range(n_keys - 1):
+    for i in range((n_keys or 1) - 1):
         met_before = met_before | ((F.col("x.place") > i) & F.coalesce(
             F.get("x.keys", F.lit(i)) == F.get("y.keys", F.lit(i)), F.lit(False)))
     across = left.join(right, (F.col("x.place") == F.col("y.place")) & (F.col("x.key") == F.col("y.key"))
                        & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
                        & close("x.signature", "y.signature") & ~met_before) \
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).checkpoint()
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    across = (across.distinct() if n_keys is None else across).checkpoint()
     return connected_components(links.unionByName(confirm(across).select("a", "b")))

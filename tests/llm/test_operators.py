@@ -174,6 +174,32 @@ def test_repeated_lines(spark):
                      5: ("", 0, False), None: (line, 0, False)}
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_a_changed_word_are_repeats(spark):
+    rng = random.Random(11)
+    texts, near = [], set()
+    for i in range(300):
+        words = sentence(rng, rng.randint(5, 40)).lower().rstrip(".").split(" ")
+        at = rng.randrange(len(words))
+        changed = [[sentence(rng, 1).lower().rstrip(".")], [], [words[at], "ab"], [words[at] + "x"]][i % 4]
+        line, copy = " ".join(words), " ".join(words[:at] + changed + words[at + 1:])
+        texts += [line, copy]
+        if edit_distance(line, copy) <= 0.1 * max(len(line), len(copy)):
+            near.add(2 * i + 1)
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    removed = {r["doc_id"] for r in found.where("n_removed > 0").collect()}
+    assert removed <= near and len(near) > 200
+    assert len(removed) >= 0.99 * len(near), f"{len(removed)} of {len(near)}"
+
+
 def test_mix_meets_targets(docs, rows):
     mixed = mixing.mix_sources(docs).collect()
     taken, targets, sizes = Counter(), {}, Counter()
