@@ -39,7 +39,7 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -51,10 +51,11 @@ class Encoder:
 
     A plain byte-level BPE file, whose ids follow the order of its merges, is run
     by ``tiktoken``, which gives the same ids several times faster; ``tokenizers``
-    runs any other file.
+    runs any other file.  With ``plain_specials``, the strings of special tokens are
+    ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_specials: bool = False):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, before = spec["model"], spec.get("pre_tokenizer") or {}
@@ -71,15 +72,17 @@ class Encoder:
         if plain:
             import tiktoken
 
-            alphabet = _byte_alphabet()
+            alphabet = byte_alphabet()
             fast = tiktoken.Encoding(path, pat_str=WORD_PATTERN, special_tokens=special, mergeable_ranks={
                 bytes(alphabet[c] for c in w): i for w, i in vocabulary.items()})
             self.encode = lambda text: (fast.encode(text, allowed_special="all")
-                                        if any(s in text for s in special) else fast.encode_ordinary(text))
+                                        if not plain_specials and any(s in text for s in special)
+                                        else fast.encode_ordinary(text))
         else:
             from tokenizers import Tokenizer
 
             whole = Tokenizer.from_file(path)
+            whole.encode_special_tokens = plain_specials
             vocabulary = whole.get_vocab()
             self.encode = lambda text: whole.encode(text, add_special_tokens=False).ids
         #: Tokens that end a sentence or a line (byte-level files write a newline as U+010A).

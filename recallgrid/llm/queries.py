@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recallgrid.llm import (classifier, langid, lines, minhash, mixing, nearest, packing, rules, sharding,
+from recallgrid.llm import (alignment, classifier, langid, lines, minhash, mixing, nearest, packing, rules, sharding,
                             warc)
+from recallgrid.llm.links import stored
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +94,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest.nearest_vectors(_read(spark, folder, "embeddings"), is_query=F.col("vec_id") % 100 == 0)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    tokenizers = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align_tokens(_read(spark, folder, "documents"), *tokenizers)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"), "aligned")
+    scored = alignment.score_links(aligned, stored(alignment.count_links(aligned), "pairs"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
