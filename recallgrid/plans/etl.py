@@ -68,8 +68,12 @@ def stage_sources(src: RecallSources, store) -> DataFrame:
     """Write the three sources as staging tables, replacing old copies;
     report row counts read back from the written tables."""
     spark = src.notice.sparkSession
-    for name in SOURCE_TABLES:
-        store.write(conform(getattr(src, name), schemas.SCHEMAS[name], name), name, mode="overwrite")
+    tables = {name: conform(getattr(src, name), schemas.SCHEMAS[name], name) for name in SOURCE_TABLES}
+    if hasattr(store, "publish"):  # all three or none
+        store.publish(tables)
+    else:
+        for name, rows in tables.items():
+            store.write(rows, name, mode="overwrite")
     return _row_counts(spark, {name: store.read(name) for name in SOURCE_TABLES})
 
 

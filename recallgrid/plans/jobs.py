@@ -8,15 +8,19 @@ they use a new folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions import rules as _rules
-from ..operators import (analysis, companies, dataset, examples, history, profiling, quality,
+from ..operators import (analysis, changes, companies, dataset, examples, history, profiling, quality,
                          trends, views)
 from ..operators.skew import SkewConfig
 from ..session import scratch_path
 from ..sources import landing, workbooks
+from ..sources.downloads import Downloads
 from ..sources.stores import ParquetStore
 from ..sources.tables import read_sources, read_table
+from ..streaming.cycles import load_downloads, run_cycles
 from ..streaming.intake import run_intake
 from ..streaming.refresh import run_refresh, sources_from_workbooks
 from . import etl as _etl
@@ -446,7 +450,7 @@ def quarantine_unreadable(spark: SparkSession, folder: str, store_root: str | No
     return store.read("quarantined_files")
 
 
-def load_workbooks(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+def load_landed_workbooks(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Decode landed workbooks into typed staging tables, one per source;
     unreadable files are reported in table ``unreadable_files``."""
     landed, cells = _landing(spark, folder)
@@ -459,10 +463,31 @@ def load_workbooks(spark: SparkSession, folder: str, store_root: str | None = No
 def workbook_rows_staged(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Decoded workbook rows, after writing the unreadable-file report and
     one staging table per source to the store."""
-    load_workbooks(spark, folder, store_root)
+    load_landed_workbooks(spark, folder, store_root)
     return workbook_rows(spark, folder)
 
 
+def load_workbooks(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Rows of every refresh cycle whose three downloaded workbooks are readable; the newest
+    such cycle replaces the staging tables, and failed downloads are reported."""
+    return load_downloads(read_table(spark, folder, "workbook_fetch"), _store(spark, store_root))
+
+
+def refresh_cycles(spark: SparkSession, folder: str, store_root: str | None = None,
+                   checkpoint: str | None = None) -> DataFrame:
+    """Refresh cycle by cycle from downloaded workbooks; one row per cycle with its outcome."""
+    return run_cycles(spark, folder, _store(spark, store_root), checkpoint or scratch_path(spark, "progress"), _cfg(spark))
+
+
+def notice_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Notices that each refresh cycle added, changed or withdrew."""
+    downloads = Downloads(read_table(spark, folder, "workbook_fetch"))
+    notices = downloads.loaded_files().where(F.col("source_name") == landing.NOTICE_SOURCE)
+    columns = [f.name for f in schemas.NOTICE.fields]
+    present = F.array_except(F.array(*map(F.lit, columns)), "missing")
+    return changes.notice_changes(downloads.rows(notices), notices.select("cycle_id", present.alias("columns")), columns)
+
+
 def upsert_notice_snapshots(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Upsert all landed notice rows into the store's current notice table."""
     landed, cells = _landing(spark, folder)

@@ -76,6 +76,15 @@ SHEET_CELL = T.StructType([
     T.StructField("cell_text", T.StringType()),
 ])
 
+WORKBOOK_FETCH = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("cycle_id", T.LongType()),
+    T.StructField("source_name", T.StringType()),
+    T.StructField("uri", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS = {
     "notice": NOTICE,
     "inspection": INSPECTION,
@@ -84,6 +93,7 @@ SCHEMAS = {
     "training_example": TRAINING_EXAMPLE,
     "landed_file": LANDED_FILE,
     "sheet_cell": SHEET_CELL,
+    "workbook_fetch": WORKBOOK_FETCH,
 }
 
 # Source column -> analysis column, in the analysis table's column order.

@@ -7,49 +7,121 @@ nothing is updated in place.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
 class ParquetStore:
-    """Tables kept as parquet folders ``<root>/<name>``."""
+    """Tables kept as parquet folders below ``root``.
+
+    A table is never overwritten in place.  Its new rows go to a folder of their own, and a
+    small file in ``<root>/_current``, which appears in one step, then names the folder that
+    each table is in.  So readers find either all old tables or all new ones, and a run that
+    stops halfway changes nothing.  One writer at a time is assumed.  Replaced folders stay
+    until ``remove_replaced`` is called.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: list[str] = []
+
+    def _files(self, path: str):
+        """The file system of a path and the path, as the JVM sees them."""
+        jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return jvm_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+    def _tables(self) -> tuple[int, dict[str, str]]:
+        """The number of the newest list of tables, and each table's folder in it."""
+        files, folder = self._files(f"{self.root}/_current")
+        if not files.exists(folder):
+            return 0, {}
+        names = [f.getPath().getName() for f in files.listStatus(folder)]
+        newest = max((n for n in names if n.endswith(".json")), default=None)
+        if newest is None:
+            return 0, {}
+        files, path = self._files(f"{self.root}/_current/{newest}")
+        stream = files.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return int(newest.split(".")[0]), json.loads(text)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The table's present folder; one of the table's own name if it was put there by other means."""
+        folder = self._tables()[1].get(name, name)
+        return f"{self.root}/{folder}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        files, path = self._files(self.path(name))
+        return bool(files.exists(path))
 
     def read(self, name: str, schema=None) -> DataFrame:
+        return self.read_staged(self.path(name), schema)
+
+    def read_staged(self, path: str, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        return reader.parquet(path)
+
+    def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        """Write a table's new rows without showing them yet; returns their folder."""
+        path = f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(path)
+        self._made.append(path)
+        return path
+
+    def switch(self, staged: dict[str, str]) -> None:
+        """Make staged folders the present tables, all in one step."""
+        number, tables = self._tables()
+        tables |= {name: path.rsplit("/", 1)[1] for name, path in staged.items()}
+        final = f"{self.root}/_current/{number + 1:012d}.json"
+        files, draft = self._files(f"{final}.{uuid.uuid4().hex[:8]}.draft")
+        stream = files.create(draft)
+        try:
+            stream.write(json.dumps(tables).encode())
+        finally:
+            stream.close()
+        if not files.rename(draft, self._files(final)[1]):
+            raise OSError(f"another writer has changed the tables of {self.root}")
+
+    def publish(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables in one step; if one can't be written, none is replaced."""
+        self.switch({name: self.stage(df, name) for name, df in tables.items()})
+
+    def remove_replaced(self) -> None:
+        """Delete folders that this object wrote and that are no table's present one."""
+        current = {f"{self.root}/{folder}" for folder in self._tables()[1].values()}
+        for path in [p for p in self._made if p not in current]:
+            files, folder = self._files(path)
+            files.delete(folder, True)
+            self._made.remove(path)
 
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
               partition_by: list[str] | None = None) -> None:
-        # An overwrite replaces the whole table, whatever the session's default says.
-        writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        if mode == "append" and self.exists(name):
+            writer = df.write.mode("append")
+            (writer.partitionBy(*partition_by) if partition_by else writer).parquet(self.path(name))
+        else:
+            self.switch({name: self.stage(df, name, partition_by)})
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Write the partitions that ``df`` has rows for, in one commit; others stay."""
+        if not self.exists(name):
+            self.write(df, name, partition_by=partition_by)
+            return
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(*partition_by).parquet(self.path(name))
 
     def create_empty(self, name: str, schema) -> None:
         """Create an empty table with ``schema`` (schema-only files)."""
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
+        self.write(self.spark.createDataFrame([], schema), name)
 
     def __repr__(self) -> str:
         return f"ParquetStore({self.root!r})"

@@ -5,6 +5,8 @@ An .xlsx file is a zip of XML parts.  Each file is decoded by one task
 as the ``sheet_cell`` table: file, sheet, row, column, cell kind, whether
 the number is styled as a date, and the stored text.  Shared strings are
 resolved, rich-text runs joined, and formula cells keep their cached value.
+Sheets are parsed row by row: beside the file's bytes, only its shared strings
+and a block of cells are in memory.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ import re
 import sys
 import zipfile
 import xml.etree.ElementTree as ET
+from collections import deque
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,6 +34,9 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 
+#: Cells that leave a task together; no more are held at a time.
+CELLS_AT_A_TIME = 20_000
+
 CELL_SCHEMA = ("file_id long, sheet_no int, row_no int, col_no int, cell_kind string, "
                "is_date boolean, cell_text string, error string")
 
@@ -78,51 +85,72 @@ def _sheet_paths(z: zipfile.ZipFile) -> list[str]:
     return paths
 
 
-def decode_workbook(file_id: int, content: bytes) -> list[tuple]:
-    """All stored cells of one workbook as cell rows."""
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    with z.open("xl/sharedStrings.xml") as part:
+        return [_text(item) for item in _elements(part, "si")]
+
+
+def _elements(part, tag: str):
+    """The elements of one tag in a part, one at a time; each is dropped after its use."""
+    parents = []
+    for event, element in ET.iterparse(part, events=("start", "end")):
+        if event == "start":
+            parents.append(element)
+            continue
+        parents.pop()
+        if element.tag == f"{{{NS['m']}}}{tag}":
+            yield element
+            parents[-1].remove(element)
+
+
+def decode_workbook(file_id: int, content: bytes) -> Iterator[tuple]:
+    """All stored cells of one workbook as cell rows, read piece by piece."""
     z = zipfile.ZipFile(io.BytesIO(content))
-    shared = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        sroot = ET.fromstring(z.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in sroot.iterfind("m:si", NS)]
+    shared = _shared_strings(z)
     dates = _date_styles(z)
-    rows = []
     for sheet_no, path in enumerate(_sheet_paths(z), start=1):
-        root = ET.fromstring(z.read(path))
         row_no = 0
-        for row in root.iterfind("m:sheetData/m:row", NS):
-            # References are optional: without one, a row or cell follows the one before.
-            row_no = int(row.get("r", row_no + 1))
-            col_no = 0
-            for c in row.iterfind("m:c", NS):
-                col_no = _col_index(c.get("r")) if c.get("r") else col_no + 1
-                kind = c.get("t", "n")
-                v = c.find("m:v", NS)
-                if kind == "inlineStr":
-                    is_el = c.find("m:is", NS)
-                    text = _text(is_el) if is_el is not None else None
-                elif v is None:
-                    continue
-                elif kind == "s":
-                    text = shared[int(v.text)]
-                else:
-                    text = v.text
-                is_date = kind == "n" and int(c.get("s", "0")) in dates
-                rows.append((file_id, sheet_no, row_no, col_no, kind, is_date,
-                             text, None))
-    return rows
-
-
-def _decode_batches(batches):
+        with z.open(path) as part:
+            for row in _elements(part, "row"):
+                # References are optional: without one, a row or cell follows the one before.
+                row_no = int(row.get("r", row_no + 1))
+                col_no = 0
+                for c in row.iterfind("m:c", NS):
+                    col_no = _col_index(c.get("r")) if c.get("r") else col_no + 1
+                    kind = c.get("t", "n")
+                    v = c.find("m:v", NS)
+                    if kind == "inlineStr":
+                        is_el = c.find("m:is", NS)
+                        text = _text(is_el) if is_el is not None else None
+                    elif v is None:
+                        continue
+                    elif kind == "s":
+                        text = shared[int(v.text)]
+                    else:
+                        text = v.text
+                    is_date = kind == "n" and int(c.get("s", "0")) in dates
+                    yield (file_id, sheet_no, row_no, col_no, kind, is_date, text, None)
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["file_id", "sheet_no", "row_no", "col_no", "cell_kind", "is_date", "cell_text", "error"]
     for pdf in batches:
         out = []
         for file_id, content in zip(pdf["file_id"], pdf["content"]):
+            content = bytes(content)
             try:
-                out.extend(decode_workbook(int(file_id), bytes(content)))
+                # A first pass finds out whether all of the file can be read, as no cell may go out of one that can't.
+                deque(decode_workbook(int(file_id), content), maxlen=0)
             except Exception as exc:  # an unreadable file yields one error row
-                out.append((int(file_id), None, None, None, None, None, None,
-                            f"{type(exc).__name__}: {exc}"))
+                out.append((int(file_id), None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+                continue
+            for cell in decode_workbook(int(file_id), content):
+                out.append(cell)
+                if len(out) >= CELLS_AT_A_TIME:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
         yield pd.DataFrame(out, columns=columns)
 
 
