@@ -17,14 +17,14 @@ monotonous to keep places of their own.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from recallgrid.llm.textarrays import mix, text_slices
 
@@ -37,6 +37,8 @@ BLOCK = 1 << 10
 WINDOW = 8
 #: Places that a fingerprint keeps at most.
 MOST_PLACES = 40
+#: Bytes of text that are hashed at a time; their arrays take some sixty times as much.
+SLICE = 1 << 18
 
 PLACE = np.dtype([("at", "<u4"), ("value", "<u8")])
 _LOW, _LEVEL_BITS = np.uint64(PRIME), np.uint64(61)
@@ -243,21 +245,36 @@ def shared_parts(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
     return np.where(total > 0, 2 * common / np.maximum(total, 1), 1.0)
 
 
-def fingerprint(docs: DataFrame, columns: Sequence[str] = ("text",)) -> DataFrame:
+def common_starts(a: Sequence[str | None], b: Sequence[str | None]) -> np.ndarray:
+    """Characters that the texts of each pair have in common from their starts on."""
+    codes, starts, ends = _laid_out([*a, *b])
+    n, size = len(a), ends - starts
+    return PrefixHashes(codes).common_extension(starts[:n], starts[n:], np.minimum(size[:n], size[n:]))
+
+
+def fingerprint(docs: DataFrame, columns: Sequence[str] = ("text",), likeness: Mapping[str, tuple[str, str]] | None = None,
+                common_start: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
     """Replace each text column named by its fingerprint; all other columns stay.
 
     Equal texts have equal fingerprints, and a null text that of an empty one.  A fingerprint
-    has at most 930 characters, however long the text.  Rows stay in place: no shuffle.
+    has at most 930 characters, however long the text.  ``likeness`` names new columns, each for
+    how much two of the fingerprints' texts share, from 0 to 1 (equal); ``common_start``
+    others, for how many characters two of the texts have in common from their start on.  A new
+    column replaces one of the same name.  Rows stay in place: no shuffle.
     """
-    schema = StructType([StructField(f.name, StringType()) if f.name in columns else f for f in docs.schema])
+    near, common = likeness or {}, common_start or {}
+    new = [StructField(c, DoubleType()) for c in near] + [StructField(c, LongType()) for c in common]
+    schema = StructType([StructField(f.name, StringType()) if f.name in columns else f
+                         for f in docs.schema if f.name not in {*near, *common}] + new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices([batch], columns[0], max_bytes=1 << 20):
-                for name in columns:
-                    found = pa.array(fingerprints(part.column(name).to_pylist()), pa.string())
-                    part = part.set_column(part.schema.get_field_index(name), name, found)
-                yield part
+        for part in text_slices(batches, columns[0], max_bytes=SLICE):
+            texts = {c: part.column(c).to_pylist() for c in columns}
+            found = {c: fingerprints(t) for c, t in texts.items()}
+            found |= {c: shared_parts(found[a], found[b]) for c, (a, b) in near.items()}
+            found |= {c: common_starts(texts[a], texts[b]) for c, (a, b) in common.items()}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[f.name]) if f.name in found else part.column(f.name) for f in schema], schema.names)
 
     return docs.mapInArrow(run, schema)
 
@@ -273,19 +290,3 @@ def likeness(a: Column, b: Column) -> Column:
         return out.astype("Float64").where(both)
 
     return shared(a, b)
-
-
-def common_start(a: Column, b: Column) -> Column:
-    """Characters that two texts have in common from their starts on; a null text has none."""
-
-    @F.pandas_udf("long")
-    def common(x: pd.Series, y: pd.Series) -> pd.Series:
-        found = []
-        for at in range(0, len(x), 256):
-            left, right = x.iloc[at:at + 256], y.iloc[at:at + 256]
-            codes, starts, ends = _laid_out([t if isinstance(t, str) else "" for t in [*left, *right]])
-            n, size = len(left), ends - starts
-            found.append(PrefixHashes(codes).common_extension(starts[:n], starts[n:], np.minimum(size[:n], size[n:])))
-        return pd.Series(np.concatenate(found) if found else np.zeros(0, np.int64), index=x.index)
-
-    return common(a, b)

@@ -60,12 +60,12 @@ def test_fingerprints_do_not_depend_on_neighbours(texts):
 def test_columns(spark, texts):
     rows = [(i, t, t and t[: len(t) // 2] + "Z" + t[len(t) // 2:], "k") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows + rows[:2], "id long, text string, changed string, fingerprint string").repartition(3)
-    found = fp.fingerprint(docs.withColumn("common", fp.common_start(F.col("text"), F.col("changed"))), ["text", "changed"]) \
-        .withColumn("near", fp.likeness(F.col("text"), F.col("changed"))).collect()
+    found = fp.fingerprint(docs, ["text", "changed"], {"near": ("text", "changed")}, {"common": ("text", "changed")}) \
+        .withColumn("near_again", fp.likeness(F.col("text"), F.col("changed"))).collect()
     assert len(found) == len(rows) + 2
     for row in found:
         text = texts[row["id"]] or ""
         assert row["text"] == fp.fingerprints([text])[0] and row["fingerprint"] == "k"
         assert row["common"] == len(text) // 2
-        assert 0 <= row["near"] <= 1
+        assert 0 <= row["near"] <= 1 and row["near"] == row["near_again"]
     assert fp.fingerprint(docs.limit(0)).collect() == []
