@@ -3,13 +3,13 @@
 ``df.write.format("warc")`` writes one WARC 1.1 record per row, and
 ``spark.read.format("warc")`` reads archives back.  Reading plans one partition per
 archive file, checks filters on headers before it touches a payload, and passes over the
-payloads of records that are not wanted.  Paths may be of any file system that
+payloads of records that are not wanted.  Archives of other tools, ``.warc`` or ``.warc.gz``,
+are read as well.  Paths may be of any file system that
 ``pyarrow.fs`` reaches (local, S3, GCS, HDFS).
 """
 
 from __future__ import annotations
 
-import string
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
                                     InputPartition, IsNotNull, WriterCommitMessage)
 
+from recallgrid.llm.links import BROADCAST_KEYS
 from recallgrid.session import checkpoint_root, scratch_path
 
 #: Payloads under so many bytes are always stored: a reference would save nothing.
@@ -32,7 +33,8 @@ HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_ur
 SCHEMA = ("record_id string, record_type string, target_uri string, payload_digest string, refers_to string, "
           "payload_bytes long, payload binary")
 BATCH_BYTES = 4 << 20
-PLAIN = string.punctuation.replace("%", "")
+#: Names the headers of a record whose values are percent-encoded, as they would break their line.
+ENCODED = "X-Percent-Encoded"
 
 
 def _located(path: str) -> tuple[fs.FileSystem, str]:
@@ -49,8 +51,11 @@ def record(row: dict) -> bytes:
     lines = ["WARC/1.1", "WARC-Date: 1970-01-01T00:00:00Z", "Content-Type: application/octet-stream"]
     for column, header in HEADERS.items():
         if row[column] is not None:
-            # Characters that would break the header line are written as %XX.
-            lines.append(f"{header}: {quote(str(row[column]), safe=PLAIN)}")
+            value = str(row[column])
+            if value != value.strip() or "\r" in value or "\n" in value:
+                value = quote(value)
+                lines.append(f"{ENCODED}: {header}")
+            lines.append(f"{header}: {value}")
     lines.append(f"Content-Length: {len(payload)}")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
 
@@ -65,6 +70,87 @@ class Written(WriterCommitMessage):
     name: str | None
 
 
+def parsed_head(head: bytes) -> tuple[dict, int]:
+    """The columns that a record's headers give, and the length of its payload.
+
+    Header names may be in any case, and other headers are passed over.
+    """
+    values: dict = dict.fromkeys([*HEADERS, "payload"])
+    columns = {header.lower(): column for column, header in HEADERS.items()}
+    length, encoded = 0, set()
+    for line in head.split(b"\r\n")[1:]:
+        name, _, value = line.decode(errors="replace").partition(":")
+        name, value = name.strip().lower(), value.strip()
+        if name in columns:
+            values[columns[name]] = unquote(value) if name in encoded else value
+        elif name == "content-length":
+            length = int(value)
+        elif name == ENCODED.lower():
+            encoded.add(value.lower())
+    values["payload_bytes"] = int(values["payload_bytes"]) if values["payload_bytes"] else None
+    return values, length
+
+
+class ArchiveBytes:
+    """An archive read from front to back; what isn't wanted is passed over, and not even
+    read if the file isn't compressed."""
+
+    def __init__(self, system: fs.FileSystem, path: str):
+        self.path, self.ahead = path, b""
+        self.packed = path.endswith(".gz")
+        self.file = system.open_input_stream(path, compression="gzip") if self.packed else system.open_input_file(path)
+        self.size = None if self.packed else self.file.size()
+
+    def __enter__(self) -> ArchiveBytes:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.file.close()
+
+    def _cut_off(self) -> ValueError:
+        return ValueError(f"{self.path}: the last record is cut off")
+
+    def head(self) -> bytes | None:
+        """The next record's headers; None at the end."""
+        while True:
+            self.ahead = self.ahead.lstrip(b"\r\n")
+            end = self.ahead.find(b"\r\n\r\n")
+            if end >= 0:
+                head, self.ahead = self.ahead[:end], self.ahead[end + 4:]
+                return head
+            more = self.file.read(1 << 16)
+            if not more:
+                if self.ahead:
+                    raise self._cut_off()
+                return None
+            self.ahead += more
+
+    def take(self, length: int) -> bytes:
+        parts, missing = [self.ahead], length - len(self.ahead)
+        while missing > 0:
+            parts.append(self.file.read(missing))
+            if not parts[-1]:
+                raise self._cut_off()
+            missing -= len(parts[-1])
+        self.ahead = b"".join(parts)
+        taken, self.ahead = self.ahead[:length], self.ahead[length:]
+        return taken
+
+    def skip(self, length: int) -> None:
+        missing = length - len(self.ahead)
+        self.ahead = self.ahead[length:]
+        if missing > 0 and not self.packed:
+            if self.file.tell() + missing > self.size:
+                raise self._cut_off()
+            self.file.seek(self.file.tell() + missing)
+            return
+        while missing > 0:
+            passed = len(self.file.read(min(missing, 1 << 20)))
+            if not passed:
+                raise self._cut_off()
+            missing -= passed
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict):
         self.path = _with_slashes(options["path"])
@@ -86,7 +172,7 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         system, root = _located(self.path)
         found = system.get_file_info(fs.FileSelector(root, recursive=False))
-        return [ArchiveFile(f.path) for f in sorted(found, key=lambda f: f.path) if f.path.endswith(".warc")]
+        return [ArchiveFile(f.path) for f in sorted(found, key=lambda f: f.path) if f.path.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, pa.int64() if n == "payload_bytes" else pa.string()) for n in HEADERS]
@@ -94,36 +180,16 @@ class WarcReader(DataSourceReader):
         if not partition or not partition.path:
             return
         system, _ = _located(self.path)
-        names = {h.encode(): c for c, h in HEADERS.items()}
         rows, held = [], 0
-        with system.open_input_file(partition.path) as file:
-            buffered, at, size = b"", 0, file.size()  # buffered: what follows position ``at``
-            while at < size:
-                while (end := buffered.find(b"\r\n\r\n")) < 0:
-                    more = file.read_at(min(1 << 16, size - at - len(buffered)), at + len(buffered))
-                    if not more:
-                        raise ValueError(f"{partition.path}: a record is cut off at byte {at}")
-                    buffered += more
-                values: dict = dict.fromkeys([*HEADERS, "payload"])
-                length = 0
-                for line in buffered[:end].split(b"\r\n")[1:]:
-                    name, _, value = line.partition(b": ")
-                    if name in names:
-                        values[names[name]] = unquote(value.decode())
-                    elif name == b"Content-Length":
-                        length = int(value)
-                start, after = end + 4, end + 4 + length + 4
+        with ArchiveBytes(system, partition.path) as archive:
+            while (head := archive.head()) is not None:
+                values, length = parsed_head(head)
                 if all(values[c] in allowed for c, allowed in self.wanted.items()):
-                    values["payload_bytes"] = int(values["payload_bytes"]) if values["payload_bytes"] else None
                     if self.with_payload and values["record_type"] != "revisit":
-                        missing = start + length - len(buffered)
-                        if missing > 0:
-                            buffered += file.read_at(missing, at + len(buffered))
-                        values["payload"] = buffered[start:start + length]
-                        held += length
+                        values["payload"] = archive.take(length)
+                        held, length = held + length, 0
                     rows.append(values)
-                at += after
-                buffered = buffered[after:]  # empty if the payload was passed over
+                archive.skip(length)
                 if held > BATCH_BYTES or len(rows) >= 10_000:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
@@ -195,7 +261,7 @@ def archive_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_c
 
     Of records with equal payloads of at least LEAST_REVISIT bytes, the one with the smallest
     id is a response, and the others revisit it; smaller ones are all responses.  Repeated rows
-    are records of their own, the first of them the response; a null id counts as the largest.
+    are records of their own, all of the same type; a null id counts as the largest.
     """
     spark = pages.sparkSession
     checkpoint_root(spark)
@@ -209,7 +275,9 @@ def archive_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_c
         F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint()
     revisits = F.col("first").isNotNull() & (F.col("id").isNull() | (F.col("id") != F.col("first")))
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.col(c).cast("string"), F.lit(">"))
-    records.join(repeated, "payload_digest", "left").select(
+    # A short list goes to every task, so that payloads stay in place.
+    short = repeated.count() <= BROADCAST_KEYS
+    records.join(F.broadcast(repeated) if short else repeated, "payload_digest", "left").select(
         urn("id").alias("record_id"), F.when(revisits, "revisit").otherwise("response").alias("record_type"), "target_uri",
         F.concat(F.lit("sha256:"), "payload_digest").alias("payload_digest"),
         F.when(revisits, urn("first")).alias("refers_to"), "payload_bytes",

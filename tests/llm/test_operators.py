@@ -5,6 +5,7 @@ All texts, pages and labels here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import re
@@ -270,6 +271,19 @@ def test_archives_round_trip(spark):
     assert [r["refers_to"] for r in found.where("record_type = 'revisit'").collect()] == ["<urn:page:1>"]
 
 
+def test_archives_of_other_tools(spark, tmp_path):
+    # Made up for the test: headers in lower case or without a space, an address with %20, other headers and types.
+    first = b"WARC/1.0\r\nWARC-Type:response\r\nwarc-target-uri: http://x/a%20b\r\nVia: me\r\ncontent-length:5\r\n\r\nab\r\nc\r\n\r\n"
+    second = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 70000\r\n\r\n" + b"m" * 70_000 + b"\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(first + second + first)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second) + gzip.compress(first))
+    found = warc.read_archives(spark, f"file://{tmp_path}")
+    assert Counter((r["record_type"], r["target_uri"], len(r["payload"])) for r in found.collect()) == {
+        ("response", "http://x/a%20b", 5): 4, ("metadata", None, 70_000): 2}
+    assert [bytes(r["payload"]) for r in found.where("record_type = 'response'").collect()] == [b"ab\r\nc"] * 4
+    assert warc.read_archives(spark, f"file://{tmp_path}", payload=False).where("payload is null").count() == 6
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     results = [minhash.near_duplicates(none), rules.judge_quality(none), lines.drop_repeated_lines(none), mixing.mix_sources(none),
