@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Keys of an example's input object, in writing order, with the analysis
@@ -26,15 +26,45 @@ def input_json(prefix: str = "") -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+#: A string, a number, or whatever stands between them in a JSON text.
+JSON_PARTS = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[^"0-9-]+|.'
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let objects with a repeated key parse, with its last value, as most parsers do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def canonical_json(text: Column) -> Column:
     """A canonical text of a JSON value: keys sorted, escapes decoded,
     spacing removed.  NULL for NULL or unparseable text."""
-    return F.to_json(F.try_parse_json(text))
+    parsed = lambda t: F.to_json(F.try_parse_json(t))
+    canon = parsed(text)
+    # The parser ignores what follows a value, so the value must also fill an array and an object.
+    alone = (parsed(F.concat(F.lit("["), text, F.lit("]"))) == F.concat(F.lit("["), canon, F.lit("]"))) \
+        & F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone, canon)
+
+
+def _exact_number(number: Column) -> Column:
+    """One spelling per value of a JSON number: its digits without outer zeros, and an exponent."""
+    part = lambda group: F.regexp_extract(number, r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$", group)
+    digits = F.regexp_replace(F.concat(part(2), part(3)), "^0+", "")
+    short = F.regexp_replace(digits, "0+$", "")
+    # An exponent is kept exact up to 18 digits.
+    exponent = F.coalesce(part(4).try_cast("decimal(18,0)"), F.lit(0)) - F.length(part(3)) + F.length(digits) - F.length(short)
+    return F.when(short == "", "0").otherwise(F.concat(part(1), short, F.lit("e"), exponent.cast("string")))
 
 
 def json_identity(text: Column) -> Column:
-    """Grouping key of an input text: its canonical JSON when it parses,
-    otherwise the exact text (marked so the two never collide)."""
-    canon = canonical_json(text)
-    return F.when(canon.isNotNull(), F.concat(F.lit("j"), canon)) \
+    """Grouping key of an input text: the same for texts that parse to equal JSON values, with
+    numbers compared exactly (1, 1.0 and 1e0 agree).  Texts that don't parse compare exactly."""
+    # Strings and numbers are told apart by a letter, so that numbers can be kept as strings.
+    def part(p: Column) -> Column:
+        return F.when(p.startswith('"'), F.concat(F.lit('"s'), F.substring(p, 2, 1 << 30))) \
+            .when(p.rlike("^-?[0-9]"), F.concat(F.lit('"n'), _exact_number(p), F.lit('"'))).otherwise(p)
+
+    marked = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(JSON_PARTS), F.lit(0)), part), "")
+    canon = F.to_json(F.try_parse_json(marked))
+    return F.when(canonical_json(text).isNotNull() & canon.isNotNull(), F.concat(F.lit("j"), canon)) \
         .when(text.isNotNull(), F.concat(F.lit("t"), text))

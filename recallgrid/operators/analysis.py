@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import rules
 from ..functions.folding import with_fold_key
+from ..session import stored
 from ..sources.tables import RecallSources
 from .skew import SkewConfig, fanout_join, fanout_stats, key_counts
 
@@ -47,11 +48,11 @@ def project_company(company: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def risk_analysis(src: RecallSources, cfg: SkewConfig | None = None) -> DataFrame:
-    """The 23-column risk analysis table (exact key comparison)."""
+    """The 23-column risk analysis table (exact key comparison) of sources read from files."""
     cfg = cfg or SkewConfig()
     notice = project_notice(required_fields_present(src.notice))
     joined = fanout_join(notice, project_inspection(src.inspection, KEYS),
-                         project_company(src.company, KEYS), KEYS, cfg)
+                         project_company(src.company, KEYS), KEYS, cfg, stored_rows=True)
     return joined.select(*schemas.ANALYSIS_COLUMNS)
 
 
@@ -61,14 +62,15 @@ FOLD_DOC = "_doc_fold"
 def risk_analysis_folded(src: RecallSources, cfg: SkewConfig | None = None) -> DataFrame:
     """Risk analysis whose ``doc_no`` pairing uses folded equality.
 
-    Each side keeps its original text; only the join key is folded.
+    Each side keeps its original text; only the join key is folded, once, and stored with it.
     """
     cfg = cfg or SkewConfig()
     keys = [FOLD_DOC, "doc_cycl"]
     notice = with_fold_key(project_notice(required_fields_present(src.notice)), "doc_no", FOLD_DOC)
     insp = project_inspection(with_fold_key(src.inspection, "doc_no", FOLD_DOC), keys)
     comp = project_company(with_fold_key(src.company, "doc_no", FOLD_DOC), keys)
-    joined = fanout_join(notice, insp, comp, keys, cfg)
+    notice, insp, comp = (stored(rows, "folded") for rows in (notice, insp, comp))
+    joined = fanout_join(notice, insp, comp, keys, cfg, stored_rows=True)
     return joined.select(*schemas.ANALYSIS_COLUMNS)
 
 

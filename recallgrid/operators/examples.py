@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.jsontext import INPUT_KEYS, GRADE_KEY, json_identity
+from ..functions.jsontext import INPUT_KEYS, GRADE_KEY, accept_repeated_keys, canonical_json, json_identity
 
 IDENTITY = "_input_id"
 
 
 def dataset_dedup(examples: DataFrame) -> DataFrame:
     """One row per distinct example with copy count and first/last creation."""
+    accept_repeated_keys(examples.sparkSession)
     return examples.withColumn(IDENTITY, json_identity(F.col("input_data"))) \
         .groupBy(IDENTITY, "output_text").agg(
             F.min("id").alias("first_id"),
@@ -35,6 +36,7 @@ def conflicting_examples(examples: DataFrame) -> DataFrame:
     Repeats are collapsed to distinct (input, output) pairs first, so each
     input group holds only its distinct outputs.
     """
+    accept_repeated_keys(examples.sparkSession)
     pairs = examples.withColumn(IDENTITY, json_identity(F.col("input_data"))) \
         .groupBy(IDENTITY, "output_text").agg(
             F.min("id").alias("_id"), F.min_by("input_data", "id").alias("_text"))
@@ -65,8 +67,9 @@ EXPECTED_KEYS = sorted(k for k, _ in INPUT_KEYS)
 
 def json_problems(examples: DataFrame) -> DataFrame:
     """Each example with ``problem``: the first failed check, or NULL."""
+    accept_repeated_keys(examples.sparkSession)
     v = F.try_parse_json(F.col("input_data"))
-    canon = F.to_json(v)
+    canon = canonical_json(F.col("input_data"))
     is_object = canon.startswith("{")
     keys = F.array_sort(F.json_object_keys(canon))
     expected = F.array(*[F.lit(k) for k in EXPECTED_KEYS])
@@ -89,6 +92,7 @@ def dataset_json_check(examples: DataFrame) -> DataFrame:
 
 def export_lines(examples: DataFrame) -> DataFrame:
     """Each example as a JSON line {id, input (parsed), output}."""
+    accept_repeated_keys(examples.sparkSession)
     obj = F.struct(F.col("id"), F.try_parse_json(F.col("input_data")).alias("input"),
                    F.col("output_text").alias("output"))
     return examples.select("id", F.to_json(obj, {"ignoreNullFields": "false"}).alias("line"))
@@ -113,6 +117,7 @@ def new_examples(current: DataFrame, accumulated: DataFrame) -> DataFrame:
     The accumulated side is reduced to distinct pairs before the shuffle,
     so its many repeated copies never cross the network.
     """
+    accept_repeated_keys(current.sparkSession)
     held = accumulated.select(json_identity(F.col("input_data")).alias(IDENTITY),
                               F.col("output_text").alias("_out")).distinct()
     cur = current.withColumn(IDENTITY, json_identity(F.col("input_data")))

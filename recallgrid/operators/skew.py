@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 BUCKETS = "_buckets"
 SIDE = "_side"
+NUMBER = "_number"
 HIT_INSPECTION = "_hit_i"
 HIT_COMPANY = "_hit_c"
 
@@ -94,10 +95,12 @@ def hot_key_plan(stats: DataFrame, keys: list[str], parts: int) -> DataFrame:
 
 
 def _salted(df: DataFrame, hot: DataFrame, keys: list[str], role: str,
-            null_parts: int = 0) -> DataFrame:
+            null_parts: int = 0, by_number: bool = False) -> DataFrame:
     """Attach ``_salt`` (copying rows of hot keys when ``role`` is not the
-    key's hashed side)."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    key's dealt side)."""
+    if by_number:  # equal rows part as well
+        df = df.withColumn(NUMBER, F.monotonically_increasing_id())
+    row_hash = F.col(NUMBER) if by_number else F.xxhash64(*[F.col(c) for c in df.columns])
     tagged = df.join(F.broadcast(hot), keys, "left")
     buckets = F.col(BUCKETS)
     one = F.array(F.lit(0))
@@ -112,18 +115,20 @@ def _salted(df: DataFrame, hot: DataFrame, keys: list[str], role: str,
              .when(F.col(SIDE) == F.lit(role),
                    F.array(F.pmod(row_hash, buckets.cast("long")).cast("int")))
              .otherwise(F.sequence(F.lit(0), buckets - F.lit(1))))
-    return tagged.withColumn(SALT, F.explode(salts))
+    return tagged.withColumn(SALT, F.explode(salts)).drop(NUMBER)
 
 
 def fanout_join(notice: DataFrame, inspection: DataFrame, company: DataFrame,
                 keys: list[str], cfg: SkewConfig, inspection_how: str = "left",
-                stats: DataFrame | None = None) -> DataFrame:
+                stats: DataFrame | None = None, stored_rows: bool = False) -> DataFrame:
     """``notice`` LEFT (or INNER) JOIN ``inspection`` LEFT JOIN ``company``.
 
     All three frames carry the join key columns ``keys`` under the same
     names; other column names must not collide.  NULL keys never match.
     Returns the notice columns, then the inspection and company payload
-    columns (key columns of those two sides are not repeated).
+    columns (key columns of those two sides are not repeated).  With ``stored_rows``,
+    all three are read from files without a shuffle, so that their rows have fixed numbers
+    and are dealt to buckets by them; otherwise by content, which keeps equal rows together.
     """
     if stats is None:
         stats = fanout_stats(notice, inspection, company, keys)
@@ -134,10 +139,10 @@ def fanout_join(notice: DataFrame, inspection: DataFrame, company: DataFrame,
     plan = hot_key_plan(stats, keys, parts)
     hot = spark.createDataFrame(plan.collect(), plan.schema)
 
-    n = _salted(notice, hot, keys, "n", null_parts=parts)
-    i = _salted(inspection.withColumn(HIT_INSPECTION, F.lit(True)), hot, keys, "i") \
+    n = _salted(notice, hot, keys, "n", null_parts=parts, by_number=stored_rows)
+    i = _salted(inspection.withColumn(HIT_INSPECTION, F.lit(True)), hot, keys, "i", by_number=stored_rows) \
         .drop(BUCKETS, SIDE)
-    c = _salted(company.withColumn(HIT_COMPANY, F.lit(True)), hot, keys, "c") \
+    c = _salted(company.withColumn(HIT_COMPANY, F.lit(True)), hot, keys, "c", by_number=stored_rows) \
         .drop(BUCKETS, SIDE)
 
     on = keys + [SALT]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics for the stored
 # timestamps, adaptive execution (coalescing, skew splitting) and no web UI.
@@ -72,6 +72,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written to the shared storage and read back, so that they are computed once."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme for the rare local-only helpers."""
     if uri.startswith("file://"):
@@ -82,4 +89,4 @@ def local_path(uri: str) -> str:
 
 
 __all__ = ["build_session", "apply_job_conf", "checkpoint_root", "scratch_path",
-           "local_path", "DEFAULT_CONF"]
+           "local_path", "stored", "DEFAULT_CONF"]

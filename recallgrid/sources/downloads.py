@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..session import scratch_path
+from ..session import stored
 from .workbooks import header_names, workbook_rows
 from .xlsx import decode_files
 
@@ -24,13 +24,6 @@ NO_CONTENT = "the download failed"
 NO_CELLS = "the first sheet has no value"
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Rows written to the session's shared storage and read back, so that they are computed once."""
-    path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def download_workbooks(addresses: DataFrame, cycle_id: int, timeout: float = 30) -> DataFrame:
     """Fetch each listed workbook (source_name, uri) once, in parallel tasks, as one cycle's downloads.
 

@@ -20,7 +20,8 @@ from ..operators import analysis, dataset
 from ..operators.skew import SkewConfig
 from ..plans.etl import ANALYSIS, HISTORY, append_dataset, conform, record_run, time_literal
 from ..plans.validation import run_validation
-from ..sources.downloads import Downloads, download_workbooks, stored
+from ..session import stored
+from ..sources.downloads import Downloads, download_workbooks
 from ..sources.tables import RecallSources
 from .refresh import workbook_table
 

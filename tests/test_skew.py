@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from recallgrid.operators.skew import BUCKETS, SkewConfig, fanout_join, hot_key_plan
+from recallgrid.operators.skew import BUCKETS, SALT, SIDE, SkewConfig, _salted, fanout_join, hot_key_plan
 
 
 @pytest.mark.parametrize("inspections, companies", [(3_000_000, 1_500), (1_900, 1_900)])
@@ -25,3 +25,13 @@ def test_split_join_equals_plain_join(spark):
     got = fanout_join(notice, inspection, company, ["k"], SkewConfig(parts=16))
     want = notice.join(inspection, "k", "left").join(company, "k", "left")
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_equal_rows_of_a_hot_key_fill_all_buckets(spark):
+    hot = spark.createDataFrame([("hot", 10, "i")], f"k string, {BUCKETS} int, {SIDE} string")
+    rows = spark.range(1000, numPartitions=4).select(F.lit("hot").alias("k"), F.lit("same").alias("i"))
+    per_bucket = _salted(rows, hot, ["k"], "i", by_number=True).groupBy(SALT).count().collect()
+    assert len(per_bucket) == 10 and all(r["count"] == 100 for r in per_bucket)
+    notice = spark.createDataFrame([("hot", 1)], "k string, n int")
+    got = fanout_join(notice, rows, rows.limit(0).withColumnRenamed("i", "c"), ["k"], SkewConfig(parts=16), stored_rows=True)
+    assert got.count() == 1000
