@@ -74,6 +74,22 @@ def risk_analysis_folded(src: RecallSources, cfg: SkewConfig | None = None) -> D
     return joined.select(*schemas.ANALYSIS_COLUMNS)
 
 
+def duplicate_keys_folded(src: RecallSources) -> DataFrame:
+    """Notice keys with more than one row in the folded analysis, spellings equal under folding as one.
+
+    Rows are counted per key before any join, so the analysis itself isn't built.  The least
+    spelling of doc_no stands for its group.
+    """
+    keys = [FOLD_DOC, "doc_cycl"]
+    folded = lambda rows: with_fold_key(rows.select("doc_no", "doc_cycl"), "doc_no", FOLD_DOC)
+    notices = folded(required_fields_present(src.notice)).groupBy(*keys).agg(
+        F.min("doc_no").alias("doc_no"), F.count(F.lit(1)).alias("_n"))
+    joined = notices.join(key_counts(folded(src.inspection), keys, "_i"), keys, "left") \
+        .join(key_counts(folded(src.company), keys, "_c"), keys, "left")
+    rows = F.col("_n") * F.coalesce("_i", F.lit(1)) * F.coalesce("_c", F.lit(1))
+    return joined.select("doc_no", "doc_cycl", rows.cast("long").alias("dup_count")).where("dup_count > 1")
+
+
 def notice_fanout(src: RecallSources) -> DataFrame:
     """Per kept notice key: notice, inspection, company and analysis rows."""
     kept = required_fields_present(src.notice)

@@ -3,7 +3,7 @@ daily summaries and failure reasons."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
@@ -100,6 +100,28 @@ def failure_reasons(history: DataFrame) -> DataFrame:
             F.max("created_at").alias("last_seen"))
 
 
-__all__ = ["latest_runs", "status_view", "dashboard_status", "runs_as_json",
+def run_outages(history: DataFrame) -> DataFrame:
+    """Each unbroken series of failed runs of a process: when it began, when a run succeeded
+    again, and the distinct reasons.  Runs are ordered by time, then id; those without a time
+    or with another status are left out."""
+    good, bad = _is_success(F.col("status")), _is_failure(F.col("status"))
+    order = Window.partitionBy("process_name").orderBy("created_at", "id")
+    # Failures after the same number of successes belong together.
+    runs = history.where((good | bad) & F.col("created_at").isNotNull()) \
+        .select("id", "process_name", "created_at", good.alias("good"), first_line(F.col("error_message")).alias("reason")) \
+        .withColumn("successes", F.count_if("good").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    # A series ends with the success that the next number starts with.
+    series = F.col("successes") - F.col("good").cast("long")
+    failed = lambda c: F.when(~F.col("good"), c)
+    ends = runs.groupBy("process_name", series.alias("series")).agg(
+        F.min_by("id", failed(F.struct("created_at", "id"))).alias("first_id"), F.min(failed(F.col("created_at"))).alias("started_at"),
+        F.count_if(~F.col("good")).alias("failed_runs"), F.max(F.when(F.col("good"), F.col("created_at"))).alias("recovered_at"),
+        F.array_sort(F.collect_set(failed(F.col("reason")))).alias("reasons"))
+    return ends.where("failed_runs > 0").select(
+        "first_id", "process_name", "started_at", "failed_runs", "recovered_at",
+        F.timestamp_diff("SECOND", F.col("started_at"), F.col("recovered_at")).alias("downtime_seconds"), "reasons")
+
+
+__all__ = ["run_outages", "latest_runs", "status_view", "dashboard_status", "runs_as_json",
            "run_daily_summary", "last_run_per_process", "failure_reasons", "format_time",
            "first_line"]

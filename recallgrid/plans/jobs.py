@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import rules as _rules
 from ..operators import (analysis, changes, companies, dataset, examples, history, profiling, quality,
-                         trends, views)
+                         severity, trends, views)
 from ..operators.skew import SkewConfig
 from ..session import scratch_path
 from ..sources import landing, workbooks
@@ -488,6 +488,21 @@ def notice_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.notice_changes(downloads.rows(notices), notices.select("cycle_id", present.alias("columns")), columns)
 
 
+def duplicate_keys_folded(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate notice keys, with spellings equal under folding as one key."""
+    return analysis.duplicate_keys_folded(read_sources(spark, folder))
+
+
+def limit_exceedance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tested item: by how much failed inspections exceed the permitted limit."""
+    return severity.limit_exceedance(read_table(spark, folder, "inspection"))
+
+
+def run_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken series of failed runs: begin, recovery, duration and reasons."""
+    return history.run_outages(read_table(spark, folder, "run_history"))
+
+
 def upsert_notice_snapshots(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Upsert all landed notice rows into the store's current notice table."""
     landed, cells = _landing(spark, folder)

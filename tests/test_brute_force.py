@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
+from recallgrid.functions.folding import fold_text_value
+from recallgrid.operators.severity import exact_medians
 from recallgrid.plans import jobs
 
 from . import brute
@@ -28,6 +32,22 @@ def test_folded_analysis_keeps_original_text(spark, folder):
     assert exact.exceptAll(folded).count() == 0
 
 
+def test_folded_duplicate_keys(spark, folder):
+    groups = {}
+    for r in jobs.risk_analysis_folded(spark, folder).select("doc_no", "doc_cycl").collect():
+        groups.setdefault((r.doc_no and fold_text_value(r.doc_no), r.doc_cycl), []).append(r.doc_no)
+    expected = {(min(g) if key[0] is not None else None, key[1], len(g)) for key, g in groups.items() if len(g) > 1}
+    assert {tuple(r) for r in jobs.duplicate_keys_folded(spark, folder).collect()} == expected
+
+
+def test_exact_medians(spark):
+    rng = random.Random(6)
+    values = {k: [rng.choice([0.0, 0.5, rng.expovariate(1), rng.random() * 1e9]) for _ in range(n)] for k, n in [("a", 1), ("b", 2), (None, 901), ("d", 4000)]}
+    rows = spark.createDataFrame([(k, v) for k, vs in values.items() for v in [*vs, None]], "k string, v double").repartition(5)
+    got = {r.k: r["median"] for r in exact_medians(rows, ["k"], "v").collect()}
+    assert got == {k: statistics.median(v) for k, v in values.items()}
+
+
 def test_components(spark, folder):
     got = {f"{r.doc_no}/{'NULL' if r.doc_cycl is None else r.doc_cycl}": (r.component, r.component_size)
            for r in jobs.repeat_offender_components(spark, folder).collect()}
