@@ -29,6 +29,8 @@ from recallgrid.llm.textarrays import Texts, mix, text_slices
 from recallgrid.session import scratch_path
 
 SKETCH_SIZE = 1024  # a power of two
+#: Texts that are sketched at a time: 2 MB for each array over their sketches.
+SKETCHED_ROWS = 256
 BAND_ROWS = 5
 #: Chance that a pair just at the threshold shares no band.
 MISSED_PAIRS = 1e-7
@@ -79,7 +81,7 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _sketched(batches: Iterator[pa.RecordBatch], words: int, bands: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, max_bytes=1 << 18, max_rows=SKETCHED_ROWS):
         texts = Texts(batch.column("text"), lower=True)
         values, offsets = texts.shingles(words)
         n = np.diff(offsets)

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
-SLICE_ROWS = 1 << 13
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 11
 HASH_BITS = 51  # of a shingle; the other bits hold a text's place in its slice
 
 SPACE = np.zeros(256, bool)
@@ -60,8 +60,8 @@ def counts_within(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that a slice holds at most SLICE_ROWS texts and about
+                max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that a slice holds at most max_rows texts and about
     max_bytes of text, or one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -70,7 +70,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
-            stop = min(stop, start + SLICE_ROWS)
+            stop = min(stop, start + max_rows)
             yield batch.slice(start, stop - start)
             start = stop
 
