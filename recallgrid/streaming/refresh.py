@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from .. import schemas
+from ..functions import rules
 from ..operators.skew import SkewConfig
-from ..plans.etl import HISTORY, run_etl
+from ..plans.etl import HISTORY, record_run, run_etl
 from ..plans.validation import run_validation
 from ..sources.landing import latest_snapshot_per_source
 from ..sources.tables import RecallSources
-from ..sources.workbooks import workbook_rows
+from ..sources.workbooks import header_mismatch_files, workbook_rows
 from ..sources.xlsx import ingest_landed_files
 from .intake import read_landing_stream
 
@@ -55,6 +56,14 @@ def sources_from_workbooks(landed: DataFrame, cells: DataFrame) -> RecallSources
     return RecallSources(**tables)
 
 
+def check_columns(landed: DataFrame, cells: DataFrame) -> None:
+    """Refuse to load if a newest snapshot lacks one of its source's columns."""
+    latest = latest_snapshot_per_source(landed, cells).select("file_id", "uri")
+    short = header_mismatch_files(landed, cells).where(F.size("missing") > 0).join(latest, "file_id").orderBy("file_id").collect()
+    if short:  # one file per source at the most
+        raise ValueError("; ".join(f"{r['uri']} lacks columns {', '.join(r['missing'])}" for r in short))
+
+
 def snapshot_label(landed: DataFrame, cells: DataFrame) -> str:
     """Names the snapshots that a refresh loads: one file per source."""
     latest = latest_snapshot_per_source(landed, cells)
@@ -82,6 +91,11 @@ def run_refresh(spark: SparkSession, landing_folder: str, cells: DataFrame | Non
         if decoded is None:
             decoded = ingest_landed_files(spark, landed, files_root) \
                 .where(F.col("error").isNull()).drop("error")
+        try:
+            check_columns(landed, decoded)
+        except ValueError as problem:
+            record_run(store, rules.ETL_PROCESS, rules.STATUS_FAILURE, str(problem), clock())
+            raise
         src = sources_from_workbooks(landed, decoded)
         # A failure is recorded by the run and fails the batch: the stream keeps its files for the next attempt.
         run_etl(src, store, clock(), label=snapshot_label(landed, decoded), cfg=cfg)

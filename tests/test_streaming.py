@@ -95,6 +95,17 @@ def test_failed_refresh_is_recorded_and_tried_again(spark, small):
     assert len(rows) == 3 and rows[1].process_name == "ETL 프로세스" and rows[1].status != "실패"
 
 
+def test_snapshot_without_a_column_is_refused(spark, small):
+    landing, folder, progress = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("landing-", "store-", "progress-"))
+    _move_parts_df(spark, read_table(spark, small, "landed_file"), landing, "landed_file-1")
+    # Made up for the test: no workbook has a product type.
+    cells = read_table(spark, small, "sheet_cell").where("cell_text is null or cell_text != 'prdct_type_nm'")
+    store = ParquetStore(spark, folder)
+    with pytest.raises(StreamingQueryException, match="lacks columns"):
+        run_refresh(spark, landing, cells, store, progress)
+    assert [r.status for r in store.read("run_history").collect()] == ["실패"] and not store.exists("notice")
+
+
 def test_numbers_with_a_unit(spark):
     texts = ["1차", " 2 ", "3.0", "차", "", None]  # made up for the test
     rows = spark.createDataFrame([({"doc_cycl": t},) for t in texts], "cells map<string,string>")
