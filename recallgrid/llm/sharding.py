@@ -2,8 +2,8 @@
 
 Records are ordered by a key.  A sample of keys, drawn in proportion to record size, gives
 quantiles that cut the keys into many ranges of about equal size.  Ranges that are still
-overfull, because one key is heavy, are subdivided by id.  Consecutive ranges then fill the
-shards, so that records of one key share a shard unless they outweigh a range.
+overfull are subdivided by key, and a key that alone outweighs a range by id.  Consecutive
+ranges then fill the shards, so that records of any other key share a shard.
 """
 
 from __future__ import annotations
@@ -50,18 +50,25 @@ def place_in_shards(rows: DataFrame, key: Column, size: Column, shards: int = 8,
     ranged = keyed.withColumn("range", _range_of(F.col("key"), splitters))
 
     fair = max(1, total // RANGES)
-    pieces = ranged.groupBy("range").agg(F.ceil(F.sum("size") / F.lit(2 * fair)).cast("long").alias("pieces")).where("pieces > 1")
-    part = F.when(F.col("pieces").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("pieces")))
-    cut = ranged.join(F.broadcast(pieces), "range", "left").withColumn("part", part).drop("pieces")
+    pieces = lambda size: F.ceil(F.sum(size) / F.lit(2 * fair)).cast("long")
+    overfull = ranged.groupBy("range").agg(pieces("size").alias("pieces")).where("pieces > 1").select("range")
+    keys = ranged.join(F.broadcast(overfull), "range").groupBy("range", "key").agg(F.sum("size").alias("key_size"))
+    # Keys that outweigh a range are fewer than RANGES, and only their rows are dealt by id.
+    heavy = keys.where(F.col("key_size") > fair).groupBy(F.col("key").alias("heavy")).agg(pieces("key_size").alias("heavy_pieces"))
+    light = keys.where(F.col("key_size") <= fair).groupBy("range").agg(pieces("key_size").alias("light_pieces"))
+    part = F.when(F.col("heavy").isNotNull(), 1 + F.pmod(F.xxhash64("doc_id"), F.col("heavy_pieces"))) \
+        .otherwise(-F.pmod(F.xxhash64("key"), F.coalesce("light_pieces", F.lit(1))))
+    cut = ranged.join(F.broadcast(light), "range", "left").join(F.broadcast(heavy), F.col("key") == F.col("heavy"), "left") \
+        .withColumn("part", part).withColumn("heavy", F.coalesce("heavy", F.lit(0))).drop("heavy_pieces", "light_pieces")
 
     # At most about two cells for each range, so one task can add them up.
-    cells = cut.groupBy("range", "part").agg(F.sum("size").alias("cell_size"), F.count(F.lit(1)).alias("cell_rows"))
-    ahead = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cut.groupBy("range", "heavy", "part").agg(F.sum("size").alias("cell_size"), F.count(F.lit(1)).alias("cell_rows"))
+    ahead = Window.orderBy("range", "heavy", "part").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.coalesce(F.sum("cell_size").over(ahead), F.lit(0)) + F.col("cell_size") / 2
     cells = cells.withColumn("shard", F.least(F.floor(middle * shards / F.lit(total)), F.lit(shards - 1)).cast("int"))
-    in_shard = Window.partitionBy("shard").orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
+    in_shard = Window.partitionBy("shard").orderBy("range", "heavy", "part").rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("first_slot", F.coalesce(F.sum("cell_rows").over(in_shard), F.lit(0))) \
-        .select("range", "part", "shard", "first_slot")
-    nth = F.row_number().over(Window.partitionBy("range", "part").orderBy("key", "doc_id", "size"))
-    return cut.withColumn("nth", nth).join(F.broadcast(cells), ["range", "part"]).select(
+        .select("range", "heavy", "part", "shard", "first_slot")
+    nth = F.row_number().over(Window.partitionBy("range", "heavy", "part").orderBy("key", "doc_id", "size"))
+    return cut.withColumn("nth", nth).join(F.broadcast(cells), ["range", "heavy", "part"]).select(
         "doc_id", "size", *carry, "shard", (F.col("first_slot") + F.col("nth") - 1).alias("slot"))
