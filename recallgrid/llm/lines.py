@@ -25,6 +25,8 @@ KEYS = 6
 #: Runs have SHORT_RUN words in lines of up to LONG_LINE + 1 words, and one more in lines of at
 #: least LONG_LINE; lines in between have both, so that one word more or less parts no pair.
 SHORT_RUN, LONG_LINE = 3, 7
+#: Lines whose words are longer than so many letters on average are in a script without spaces.
+LONGEST_WORDS = 16
 #: Unequal bits up to which two lines are worth comparing letter by letter; unlike lines have about 32.
 NEAR_BITS = 22
 
@@ -34,6 +36,26 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
+def line_words(line: Column) -> Column:
+    """A normalised line's words; in scripts that put no spaces between words, its characters."""
+    words = F.split(line, " ")
+    spaceless = F.length(line) > F.size(words) * LONGEST_WORDS
+    return F.when(spaceless, F.split(F.replace(line, F.lit(" ")), "")).otherwise(words)
+
+
+def edits_in_place(a: Column, b: Column) -> Column:
+    """Edits that turn line a into b word by word, the first into the first and so on.
+
+    There may be a way with fewer edits, never one with more, so a small number settles
+    that two lines are similar without a comparison of the whole lines.
+    """
+    def edits(x: Column, y: Column) -> Column:
+        missing = F.length(F.coalesce(x, y)) + 1  # the word and its space
+        return F.when(x == y, 0).otherwise(F.coalesce(F.levenshtein(x, y), missing))
+
+    return F.aggregate(F.zip_with(F.split(a, " "), F.split(b, " "), edits), F.lit(0), lambda total, n: total + n)
+
+
 def _majority_bits(hashes: Column, lane: int) -> Column:
     """Bit k is set if more than half of the hashes have it.
 
@@ -90,11 +112,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 4)
     docs = docs.where("doc_id is not null")
     lines = docs.select("doc_id", F.posexplode(F.split(normalized(F.col("text")), "\n")).alias("line_no", "line")) \
         .select("doc_id", "line_no", F.trim("line").alias("line"))
-    hashes = F.transform(F.array_distinct(F.split("line", " ")), lambda word: F.xxhash64(word))
+    hashes = F.transform(F.array_distinct(line_words(F.col("line"))), lambda word: F.xxhash64(word))
     placed = stored(lines.select("doc_id", "line_no", F.xxhash64("line").alias("node"), F.length("line").alias("length"),
                                  hashes.alias("hashes"), "line").where(F.size("hashes") >= min_words)
                     .select("doc_id", "line_no", "node", "length", simhash(F.col("hashes")).alias("simhash"),
-                            _run_keys(F.split("line", " ")).alias("keys")), "lines")
+                            _run_keys(line_words(F.col("line"))).alias("keys")), "lines")
 
     at = F.struct("doc_id", "line_no")
     distinct = stored(placed.groupBy("node").agg(
@@ -117,11 +139,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int = 4)
                 w["node"].alias("node"), F.trim(normalized(F.get("parts", w["line_no"]))).alias("line"))))) \
             .where(F.xxhash64("line") == F.col("node")).dropDuplicates(["node"])
         texts = stored(texts, "compared-lines")
-        both = pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a") \
+        # A few pairs are a small file, but much work: they are dealt to as many tasks as there may be.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        both = pairs.repartition(tasks, "a", "b").join(texts.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a") \
             .join(texts.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
         allowed = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * F.lit(1 - similarity) + 1e-9).cast("int")
+        in_place = edits_in_place(F.col("line_a"), F.col("line_b")) <= allowed
         edits = F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), allowed)
-        return both.where(edits >= 0).select("a", "b")
+        return both.where(F.when(in_place, True).otherwise(edits >= 0)).select("a", "b")
 
     items = distinct.select("node", "keys", F.struct("simhash", "length").alias("signature"))
     groups = linked_groups(items, None, close, confirm)
@@ -141,7 +166,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.9, min_words: int
     """Remove lines that an earlier document, or an earlier line, already has.
 
     Lines of at least ``min_words`` distinct words are linked if at most 1 - ``similarity`` of the
-    longer one's characters must be edited, both normalised; linked lines form groups, and
+    longer one's characters must be edited, both normalised; in scripts without spaces, each
+    character counts as a word.  Linked lines form groups, and
     each group's first occurrence, by id and line, stays.  Returns doc_id, text without the
     others, n_lines, n_removed and emptied: whether no word is left of a text that had some.
     One row per input row; of the other columns, those named in ``carry`` are in the struct

@@ -201,6 +201,17 @@ def test_lines_with_a_changed_word_are_repeats(spark):
     assert len(removed) >= 0.99 * len(near), f"{len(removed)} of {len(near)}"
 
 
+def test_repeated_lines_without_spaces_and_in_very_long_texts(spark):
+    rng = random.Random(12)
+    han = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(60))
+    long = sentence(rng, 9000)
+    inserted = long.replace(" ", " added ", 3)
+    table = spark.createDataFrame([(1, han, 0), (2, f"{han[:30]}{han[31:]}", 0), (3, han[::-1], 0), (4, long, 0), (4, long, 0), (5, inserted, 0)],
+                                  "doc_id long, text string, line_no int")
+    found = sorted((r["doc_id"], r["n_removed"]) for r in lines.drop_repeated_lines(table).collect())
+    assert found == [(1, 0), (2, 1), (3, 0), (4, 0), (4, 0), (5, 1)]
+
+
 def test_mix_meets_targets(docs, rows):
     mixed = mixing.mix_sources(docs).collect()
     taken, targets, sizes = Counter(), {}, Counter()
@@ -228,6 +239,21 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes.values()) < 1.02 * min(sizes.values())
 
 
+def test_only_a_heavy_text_is_parted_between_shards(spark):
+    texts = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("text "), (F.col("id") % 20_011).cast("string")))
+    table = spark.range(80_000).select(F.col("id").alias("doc_id"), texts.alias("text")).unionByName(
+        spark.createDataFrame([(80_000, None), (80_001, None), (None, "hot"), (7, "text 7"), (7, "text 7")], "doc_id long, text string"))
+    found = sharding.place_in_shards(table, F.xxhash64("text"), F.coalesce(F.octet_length("text"), F.lit(0)) + 1,
+                                     carry={"text": F.col("text")})
+    parted = found.groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").collect()
+    assert [r["text"] for r in parted] in ([], ["hot"])
+    shards = found.groupBy("shard").agg(F.count("*").alias("rows"), F.countDistinct("slot").alias("slots"), F.max("slot").alias("last"),
+                                        F.sum("size").alias("size")).collect()
+    assert len(shards) == 8 and sum(r["rows"] for r in shards) == 80_005
+    assert all(r["rows"] == r["slots"] == r["last"] + 1 for r in shards)
+    assert max(r["size"] for r in shards) < 1.02 * min(r["size"] for r in shards)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(9)
     points = rng.normal(size=(3000, 8))
