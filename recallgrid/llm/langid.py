@@ -21,6 +21,9 @@ from recallgrid.llm.textarrays import LOWER, Texts, text_slices
 #: Of each language, so many texts are sampled, and together cut to so many bytes.
 SAMPLE_TEXTS, SAMPLE_BYTES = 200, 24_000
 SEGMENT = 256
+#: Texts in other languages gain less from a longer sample than those in its own, on which the
+#: gain is measured; with this power of it, short samples neither attract nor lose texts.
+GAIN_POWER = 0.75
 UNDETERMINED = "und"
 
 
@@ -119,6 +122,26 @@ def phrase_rates(texts: Texts, automata: list[Automaton]) -> np.ndarray:
     return np.stack(rates, 1) if automata else np.zeros((len(sizes), 0))
 
 
+def length_discounts(samples: list[bytes]) -> list[float]:
+    """Factors that make rates over samples of unequal length comparable.
+
+    A longer sample has longer matches.  How much that is worth is measured: the languages with
+    more text than SAMPLE_BYTES parse the rest of it with their full sample and with one as
+    short as the sample in question.  Without such a language, nothing is corrected.
+    """
+    rich = [(s[:SAMPLE_BYTES], s[SAMPLE_BYTES:][:SAMPLE_BYTES]) for s in samples if len(s) >= SAMPLE_BYTES + SEGMENT][:4]
+    known = {}
+    for size in sorted({len(s) for s in samples if len(s) < SAMPLE_BYTES}):
+        gains = []
+        for sample, rest in rich:
+            segments = np.frombuffer(rest[:len(rest) // SEGMENT * SEGMENT], np.uint8).reshape(-1, SEGMENT)
+            lengths = np.full(len(segments), SEGMENT)
+            full, short = (len(segments) + Automaton(part).phrases(segments, lengths).sum() for part in (sample, sample[:size]))
+            gains.append(full / short)
+        known[size] = float(np.mean(gains)) ** GAIN_POWER if gains else 1.0
+    return [known.get(len(s), 1.0) for s in samples]
+
+
 def identify_languages(docs: DataFrame, may_train: Column, id_column: str = "doc_id", text_column: str = "text",
                        lang_column: str = "lang") -> DataFrame:
     """Predict the language of every whole text: doc_id, lang_pred and score.
@@ -134,8 +157,10 @@ def identify_languages(docs: DataFrame, may_train: Column, id_column: str = "doc
     known = chosen.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).where(may_train)
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = known.select("doc_id", "lang").withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS)
-    # Each text gives the sample a stretch, so that many texts have a part in it.
-    stretch = F.substring("text", 1, 4 * SAMPLE_BYTES // SAMPLE_TEXTS)
+    # Each text gives the sample a stretch from anywhere in it, so that many texts have a part in it.
+    stretch = 4 * SAMPLE_BYTES // SAMPLE_TEXTS
+    places = F.greatest(F.length("text") - stretch, F.lit(0)) + 1
+    stretch = F.substring("text", (1 + F.pmod(F.xxhash64("doc_id", F.lit("place")), places)).cast("int"), F.lit(stretch))
     rows = known.join(F.broadcast(ids.select("doc_id", "lang")), ["doc_id", "lang"]).select(
         "lang", "doc_id", stretch.alias("text")).distinct().orderBy(
         "lang", F.xxhash64("doc_id"), "doc_id", "text").collect()
@@ -146,14 +171,13 @@ def identify_languages(docs: DataFrame, may_train: Column, id_column: str = "doc
     for name in languages:
         text = Texts(pa.array([" ".join(samples[name])]))
         sampled.append(letters_only(text.raw, text.offsets)[0].tobytes())
-    # Samples of one size, so that no language has more to match.
-    size = min([SAMPLE_BYTES, *map(len, sampled)])
-    sampled = [s[:max(size, 2_000)] for s in sampled]
+    discounts = np.array(length_discounts(sampled))
+    sampled = [s[:SAMPLE_BYTES] for s in sampled]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automata = [Automaton(s) for s in sampled]
         for batch in text_slices(batches):
-            rates = phrase_rates(Texts(batch.column("text")), automata)
+            rates = phrase_rates(Texts(batch.column("text")), automata) * discounts
             letters = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\pL"), False)
             letters = letters.to_numpy(zero_copy_only=False) & bool(languages)
             best = rates.argmin(1) if languages else np.zeros(len(rates), int)

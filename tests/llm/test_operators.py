@@ -165,6 +165,20 @@ def test_languages_on_held_out_rows(spark):
     assert found == {i: ("p", "q")[i % 2] for i in range(200)}
 
 
+def test_a_rare_language_neither_wins_nor_loses_by_its_short_sample(spark):
+    rng = random.Random(16)
+    letters = {"p": "aeioubcdst", "q": "aeiouxyzwst", "rare": "aeioukmnrst"}
+    rows = [(i, sentence(rng, 150, letters["pq"[i % 2]]), "pq"[i % 2]) for i in range(400)]
+    rows += [(1000, sentence(rng, 60, letters["rare"]), "rare")]
+    held_out = [(i, sentence(rng, 60, letters[name]), name) for i, name in enumerate(["p", "q", "rare"] * 40, 2000)]
+    held_out += [(3000, held_out[0][1] * 300, "p"), (3001, "", "p")]
+    table = spark.createDataFrame(rows + held_out + held_out[:5], "doc_id long, text string, lang string")
+    found = langid.identify_languages(table, F.col("doc_id") < 2000).where("doc_id >= 2000").collect()
+    assert len(found) == len(held_out) + 5
+    right = {i: name for i, _, name in held_out} | {3001: langid.UNDETERMINED}
+    assert sum(right[r["doc_id"]] == r["lang_pred"] for r in found) >= 0.95 * len(found)
+
+
 def test_repeated_lines(spark):
     rng = random.Random(7)
     line, other = sentence(rng, 40), sentence(rng, 30)
