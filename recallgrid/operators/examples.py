@@ -129,29 +129,26 @@ def dataset_run_changes(examples: DataFrame) -> DataFrame:
     """Per dataset run (rows sharing a creation time): distinct examples in
     the run, and how many of them are new or gone against the previous run.
 
-    Examples are reduced to distinct (run, input, output) first; the run
-    list is one row per run, and both comparisons are equi-joins on (run,
-    input, output), so a run of any size is spread over the cluster.
+    Examples are reduced to distinct (run, digest of input and output) first.
+    The runs of an example follow each other in a window, so that only the run
+    list, one row per run, is joined: long texts that compress well would else
+    pass for a small table and be sent through the driver.
     """
-    pairs = examples.where(F.col("created_at").isNotNull()).select(
-        F.col("created_at").alias("run_at"),
-        F.coalesce(json_identity(F.col("input_data")), F.lit("n")).alias(IDENTITY),
-        F.coalesce(F.concat(F.lit("o"), F.col("output_text")), F.lit("n")).alias("_out")).distinct()
-    # One row per run: a window over the run list only.
-    runs = pairs.select("run_at").distinct().withColumn(
-        "prev_at", F.lag("run_at").over(Window.orderBy("run_at")))
-    keyed = pairs.join(runs, "run_at")
-    previous = pairs.select(F.col("run_at").alias("prev_at"), IDENTITY, "_out")
-    added = keyed.join(previous, ["prev_at", IDENTITY, "_out"], "left_anti") \
-        .groupBy("run_at").agg(F.count(F.lit(1)).alias("added"))
-    following = runs.where(F.col("prev_at").isNotNull()).select(
-        F.col("prev_at").alias("run_at"), F.col("run_at").alias("next_at"))
-    lost = pairs.join(following, "run_at") \
-        .join(pairs.select(F.col("run_at").alias("next_at"), IDENTITY, "_out"),
-              ["next_at", IDENTITY, "_out"], "left_anti") \
-        .groupBy(F.col("next_at").alias("run_at")).agg(F.count(F.lit(1)).alias("lost"))
-    sizes = pairs.groupBy("run_at").agg(F.count(F.lit(1)).alias("examples"))
-    return sizes.join(added, "run_at", "left").join(lost, "run_at", "left").select(
-        "run_at", "examples",
-        F.coalesce("added", F.lit(0)).cast("long").alias("added"),
-        F.coalesce("lost", F.lit(0)).cast("long").alias("lost"))
+    identity = F.coalesce(json_identity(F.col("input_data")), F.lit("n"))
+    output = F.coalesce(F.concat(F.lit("o"), F.col("output_text")), F.lit("n"))
+    # The length tells where the input ends.
+    digest = F.unhex(F.sha2(F.concat(F.length(identity).cast("string"), F.lit(":"), identity, output), 256))
+    pairs = examples.where(F.col("created_at").isNotNull()) \
+        .select(F.col("created_at").alias("run_at"), digest.alias("example")).distinct()
+    # One row per run: windows over the run list only.
+    in_order = Window.orderBy("run_at")
+    runs = examples.where(F.col("created_at").isNotNull()).select(F.col("created_at").alias("run_at")).distinct() \
+        .select("run_at", F.lag("run_at").over(in_order).alias("prev_at"), F.lead("run_at").over(in_order).alias("next_at"))
+    of_example = Window.partitionBy("example").orderBy("run_at")
+    held = pairs.join(runs, "run_at").select(
+        "run_at", "prev_at", "next_at", F.lag("run_at").over(of_example).alias("before"), F.lead("run_at").over(of_example).alias("after"))
+    held_before = F.coalesce(F.col("before") == F.col("prev_at"), F.lit(False))
+    held_after = F.coalesce(F.col("after") == F.col("next_at"), F.lit(False))
+    return held.groupBy("run_at").agg(
+        F.count(F.lit(1)).alias("examples"), F.count_if(~held_before).alias("added"), F.count_if(~held_after).alias("gone")) \
+        .select("run_at", "examples", "added", F.lag("gone", 1, 0).over(in_order).alias("lost"))
