@@ -30,6 +30,12 @@ def input_json(prefix: str = "") -> Column:
 JSON_PARTS = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|[^"0-9-]+|.'
 
 
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_PAIR = rf'\s*+{_STRING}\s*+:\s*+(?:{_STRING}|null|true|false)\s*+'
+#: One JSON object that holds strings, booleans and nulls only, as example inputs do.
+PLAIN_OBJECT = rf'(?s)^\s*+\{{{_PAIR}(?:,{_PAIR})*+\}}\s*+$'
+
+
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let objects with a repeated key parse, with its last value, as most parsers do."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -66,5 +72,9 @@ def json_identity(text: Column) -> Column:
 
     marked = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(JSON_PARTS), F.lit(0)), part), "")
     canon = F.to_json(F.try_parse_json(marked))
-    return F.when(canonical_json(text).isNotNull() & canon.isNotNull(), F.concat(F.lit("j"), canon)) \
-        .when(text.isNotNull(), F.concat(F.lit("t"), text))
+    with_numbers = F.when(canonical_json(text).isNotNull() & canon.isNotNull(), F.concat(F.lit("j"), canon))
+    # Most inputs are plain objects: a single value for certain, and without numbers to mark.
+    return F.coalesce(
+        F.when(text.rlike(PLAIN_OBJECT), F.concat(F.lit("k"), F.to_json(F.try_parse_json(text))))
+        .when(canonical_json(text).rlike(PLAIN_OBJECT), F.concat(F.lit("k"), canonical_json(text)))
+        .otherwise(with_numbers), F.concat(F.lit("t"), text))

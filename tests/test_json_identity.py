@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from recallgrid.functions.jsontext import accept_repeated_keys, json_identity
 
@@ -25,3 +26,12 @@ def test_equal_values_share_an_identity(spark):
     assert by_group.pop(-1) == {None}
     assert {n: len(keys) for n, keys in by_group.items()} == {n: 1 for n in by_group}
     assert len({k for keys in by_group.values() for k in keys}) == len(EQUAL)
+
+
+def test_plain_objects_equal_their_other_spellings(spark):
+    # Made up for the test, the broken texts too.
+    texts = ['{"a":"x","b":null}', '{"b" : null, "a" : "\\u0078"}', '{"a":1,"a":"x","b":null}', '{"a":"x","b":null} ,', '{"a":"x","b":0}', '{"a":"x""b":null}']
+    accept_repeated_keys(spark)
+    found = [r[0] for r in spark.createDataFrame(enumerate(texts), "i int, t string").orderBy("i").select(json_identity(F.col("t"))).collect()]
+    assert found[0] == found[1] == found[2] and len(set(found)) == 4
+    assert found[0].startswith("k") and found[3] == "t" + texts[3]
