@@ -16,7 +16,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from recallgrid.llm import (classifier, langid, lines, minhash, mixing, nearest, packing, rules, sharding, textstats,
+from recallgrid.llm import (classifier, langid, lines, links, minhash, mixing, nearest, packing, rules, sharding, textstats,
                             warc)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -215,6 +215,33 @@ def test_lines_with_a_changed_word_are_repeats(spark):
     assert len(removed) >= 0.99 * len(near), f"{len(removed)} of {len(near)}"
 
 
+def test_pairs_of_a_crowded_key_are_compared_without_being_listed(spark, monkeypatch):
+    monkeypatch.setattr(links, "PART_ITEMS", 8)
+    # Two keys that all share, and links between every twentieth item.
+    items = spark.range(1, 61).select(F.col("id").alias("node"), F.array(F.lit(7), F.lit(8), F.col("id") + 100).alias("keys"),
+                                      F.col("id").alias("signature"))
+    listed = []
+
+    def confirm(pairs):
+        listed.append(pairs.count())
+        return pairs.where("a % 20 = b % 20")
+
+    found = links.linked_groups(items, None, lambda x, y: F.col(x) != F.col(y), confirm,
+                                lambda ids: ids.select("node", (F.col("node") % 20).alias("detail")), lambda x, y: x == y)
+    assert {r["node"]: r["component"] for r in found.collect()} == {n: (n - 1) % 20 + 1 for n in range(1, 61)}
+    assert sum(listed) <= 2 * 59
+
+
+def test_least_edits_never_exceed_the_edit_distance(spark):
+    rng = random.Random(13)
+    pairs = [(sentence(rng, rng.randint(0, 9)).lower(), sentence(rng, rng.randint(1, 9), "abé漢").lower()) for _ in range(40)]
+    pairs += [(a, a[:5] + "z" + a[7:]) for a, _ in pairs]
+    least = lines.least_edits(F.col("a"), F.col("b"), lines.letter_counts(F.col("a")), lines.letter_counts(F.col("b")))
+    found = spark.createDataFrame(pairs, "a string, b string").select("a", "b", least.alias("least")).collect()
+    assert all(r["least"] <= edit_distance(r["a"], r["b"]) for r in found)
+    assert sum(r["least"] > 0 for r in found) > 60
+
+
 def test_repeated_lines_without_spaces_and_in_very_long_texts(spark):
     rng = random.Random(12)
     han = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(60))
