@@ -9,6 +9,8 @@ fan-out at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,9 @@ def required_fields_present(notice: DataFrame) -> DataFrame:
                         & F.col("plor_nm").isNotNull())
 
 
-def project_notice(notice: DataFrame) -> DataFrame:
-    """Notice columns renamed to analysis names, with flag and grade."""
-    cols = [F.col(a).alias(b) for a, b in schemas.NOTICE_TO_ANALYSIS]
+def project_notice(notice: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Notice columns renamed to analysis names, with flag and grade, after the columns ``by``."""
+    cols = [*by, *(F.col(a).alias(b) for a, b in schemas.NOTICE_TO_ANALYSIS)]
     return notice.select(*cols).withColumn("is_hazard", rules.hazard_flag(F.col("recall_code"))) \
         .withColumn("risk_grade", rules.risk_grade(F.col("recall_code")))
 
@@ -47,13 +49,18 @@ def project_company(company: DataFrame, keys: list[str]) -> DataFrame:
     return company.select(*keys, *[F.col(a).alias(b) for a, b in schemas.COMPANY_TO_ANALYSIS])
 
 
-def risk_analysis(src: RecallSources, cfg: SkewConfig | None = None) -> DataFrame:
-    """The 23-column risk analysis table (exact key comparison) of sources read from files."""
+def risk_analysis(src: RecallSources, cfg: SkewConfig | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The 23-column risk analysis table (exact key comparison) of sources read from files.
+
+    With ``by``, columns that all three sources have, the rows of each value are analysed on
+    their own, and the result starts with these columns.
+    """
     cfg = cfg or SkewConfig()
-    notice = project_notice(required_fields_present(src.notice))
-    joined = fanout_join(notice, project_inspection(src.inspection, KEYS),
-                         project_company(src.company, KEYS), KEYS, cfg, stored_rows=True)
-    return joined.select(*schemas.ANALYSIS_COLUMNS)
+    keys = [*KEYS, *by]
+    notice = project_notice(required_fields_present(src.notice), by)
+    joined = fanout_join(notice, project_inspection(src.inspection, keys),
+                         project_company(src.company, keys), keys, cfg, stored_rows=True)
+    return joined.select(*by, *schemas.ANALYSIS_COLUMNS)
 
 
 FOLD_DOC = "_doc_fold"

@@ -3,6 +3,8 @@ a rule-based recall-reason sentence."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,10 @@ def _not_null(*cols: str):
     return cond
 
 
-def dataset_candidates(src: RecallSources, cfg: SkewConfig | None = None) -> DataFrame:
+def dataset_candidates(src: RecallSources, cfg: SkewConfig | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Distinct combinations of the ten candidate fields over the analysis
-    rows with non-NULL inspection result, product name and country.
+    rows with non-NULL inspection result, product name and country; for each
+    value of the columns ``by``, if the sources have any, on its own.
 
     Only fields that reach the result are carried into the join, and each
     input is reduced to its distinct rows first: a company contributes only
@@ -37,20 +40,21 @@ def dataset_candidates(src: RecallSources, cfg: SkewConfig | None = None) -> Dat
     the inspection pairing an inner join.
     """
     cfg = cfg or SkewConfig()
-    notice = project_notice(required_fields_present(src.notice).where(_not_null(*KEYS))) \
-        .select(*KEYS, "product_name", "country", "recall_action", "risk_grade",
+    keys = [*KEYS, *by]
+    notice = project_notice(required_fields_present(src.notice).where(_not_null(*KEYS)), by) \
+        .select(*keys, "product_name", "country", "recall_action", "risk_grade",
                 "product_type", "manufactured_on", "shelf_life").distinct()
     insp = src.inspection.where(_not_null(*KEYS, "icpt_insp_rslt_cn")).select(
-        *KEYS, F.col("icpt_insp_artcl_cn").alias("inspection_item"),
+        *keys, F.col("icpt_insp_artcl_cn").alias("inspection_item"),
         F.col("icpt_insp_rslt_cn").alias("inspection_result")).distinct()
     comp = src.company.where(_not_null(*KEYS)).select(
-        *KEYS, F.col("bzenty_type_nm").alias("company_type")).distinct()
+        *keys, F.col("bzenty_type_nm").alias("company_type")).distinct()
     # Hot keys are judged on raw per-key counts (a column-pruned scan of the
     # key columns), an upper bound of the distinct counts, so the distinct
     # inputs are computed only once, inside the join plan.
-    stats = fanout_stats(required_fields_present(src.notice), src.inspection, src.company, KEYS)
-    joined = fanout_join(notice, insp, comp, KEYS, cfg, inspection_how="inner", stats=stats)
-    return joined.select(*CANDIDATES).distinct()
+    stats = fanout_stats(required_fields_present(src.notice), src.inspection, src.company, keys)
+    joined = fanout_join(notice, insp, comp, keys, cfg, inspection_how="inner", stats=stats)
+    return joined.select(*by, *CANDIDATES).distinct()
 
 
 def dataset_candidates_from_analysis(analysis: DataFrame) -> DataFrame:
@@ -59,11 +63,11 @@ def dataset_candidates_from_analysis(analysis: DataFrame) -> DataFrame:
         .select(*CANDIDATES).distinct()
 
 
-def training_examples(candidates: DataFrame) -> DataFrame:
-    """One example (input JSON, output sentence) per candidate row."""
+def training_examples(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One example (input JSON, output sentence) per candidate row, after the columns ``by``."""
     item, result = F.col("inspection_item"), F.col("inspection_result")
     return candidates.select(
-        input_json().alias("input_data"),
+        *by, input_json().alias("input_data"),
         rules.recall_reason(item, result, F.col("recall_action")).alias("output_text"))
 
 

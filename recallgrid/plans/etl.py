@@ -156,6 +156,23 @@ def record_run(store, process: str, status: str, message: str | None,
     return row
 
 
+def record_runs(store, runs: list[tuple[str, str, str | None, dt.datetime]]) -> None:
+    """Append several outcomes (process, status, message, time) in their order, in one write.
+
+    Outcomes that are already recorded, of runs done again, are left out.
+    """
+    known = set()
+    if store.exists(HISTORY):
+        recorded = store.read(HISTORY, schemas.RUN_HISTORY)
+        times = store.spark.createDataFrame([(at,) for at in sorted({r[3] for r in runs})], "created_at timestamp_ntz")
+        known = {tuple(r) for r in recorded.join(F.broadcast(times), "created_at", "left_semi")
+                 .select("process_name", "status", "error_message", "created_at").distinct().collect()}
+    next_id = (_max_id(store.read(HISTORY, schemas.RUN_HISTORY)) if store.exists(HISTORY) else 0) + 1
+    rows = [(next_id + i, *run) for i, run in enumerate(r for r in runs if r not in known)]
+    if rows:
+        store.write(store.spark.createDataFrame(rows, schemas.RUN_HISTORY), HISTORY, mode="append")
+
+
 def stamp_examples(examples: DataFrame, at: dt.datetime, start_id: int) -> DataFrame:
     """Examples with dense ids from ``start_id`` and created/updated = ``at``."""
     with_ids = with_dense_ids(examples, start=start_id)
@@ -192,6 +209,32 @@ def append_dataset(store, examples: DataFrame, at: dt.datetime | None = None,
     return store.read(DATASET, DATASET_SCHEMA).where(mine).drop(RUN_LABEL)
 
 
+def append_runs(store, examples: DataFrame, runs: DataFrame, by: str) -> dict[str, int]:
+    """Append the examples of several runs in one write, each as ``append_dataset`` would.
+
+    runs: ``by``, the run's number; run_label; and created_at.  examples: the same number, input_data
+    and output_text.  Ids rise with the number.  Returns the examples that each label now has.
+    """
+    labels = runs.select(RUN_LABEL)
+    start = 1
+    if store.exists(DATASET):
+        partition_dataset(store)
+        if store.exists(APPLIED):
+            runs = runs.join(store.read(APPLIED), RUN_LABEL, "left_anti")
+        others = store.read(DATASET, DATASET_SCHEMA).join(F.broadcast(runs.select(RUN_LABEL)), RUN_LABEL, "left_anti")
+        start = _max_id(others) + 1
+    ordered = examples.join(F.broadcast(runs), by).repartitionByRange(by, "input_data").sortWithinPartitions(by)
+    numbered = with_dense_ids(ordered, start=start)
+    stamped = numbered.select("id", "input_data", "output_text", "created_at", F.col("created_at").alias("updated_at"), RUN_LABEL)
+    if not stamped.isEmpty():
+        store.replace_partitions(stamped, DATASET, [RUN_LABEL])
+    store.write(runs.select(RUN_LABEL), APPLIED, mode="append")
+    if not store.exists(DATASET):
+        return {}
+    mine = store.read(DATASET, DATASET_SCHEMA).join(F.broadcast(labels), RUN_LABEL, "left_semi")
+    return {r[RUN_LABEL]: r["count"] for r in mine.groupBy(RUN_LABEL).count().collect()}  # one row per run
+
+
 def partition_dataset(store) -> None:
     """Give a dataset table without run labels the partitions that appends rely on."""
     plain = store.read(DATASET)

@@ -11,6 +11,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -28,6 +29,7 @@ class ParquetStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made: list[str] = []
+        self._newest = 0
 
     def _files(self, path: str):
         """The file system of a path and the path, as the JVM sees them."""
@@ -37,19 +39,23 @@ class ParquetStore:
     def _tables(self) -> tuple[int, dict[str, str]]:
         """The number of the newest list of tables, and each table's folder in it."""
         files, folder = self._files(f"{self.root}/_current")
-        if not files.exists(folder):
+        if not self._newest and files.exists(folder):
+            names = [f.getPath().getName() for f in files.listStatus(folder)]
+            self._newest = max((int(n.split(".")[0]) for n in names if n.endswith(".json")), default=0)
+        # Lists are numbered without gaps, so newer ones of other writers follow the last known one.
+        while files.exists(self._files(self._list(self._newest + 1))[1]):
+            self._newest += 1
+        if not self._newest:
             return 0, {}
-        names = [f.getPath().getName() for f in files.listStatus(folder)]
-        newest = max((n for n in names if n.endswith(".json")), default=None)
-        if newest is None:
-            return 0, {}
-        files, path = self._files(f"{self.root}/_current/{newest}")
-        stream = files.open(path)
+        stream = files.open(self._files(self._list(self._newest))[1])
         try:
             text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return int(newest.split(".")[0]), json.loads(text)
+        return self._newest, json.loads(text)
+
+    def _list(self, number: int) -> str:
+        return f"{self.root}/_current/{number:012d}.json"
 
     def path(self, name: str) -> str:
         """The table's present folder; one of the table's own name if it was put there by other means."""
@@ -77,11 +83,23 @@ class ParquetStore:
         self._made.append(path)
         return path
 
+    def stage_versions(self, df: DataFrame, name: str, by: str) -> tuple[str, dict[str, str]]:
+        """Write several versions of a table, told apart by column ``by``, without showing them yet.
+
+        Returns the folder of all and, by value, that of each version with rows.
+        """
+        path = self.stage(df.hint("rebalance", F.col(by)), name, [by])
+        files, folder = self._files(path)
+        names = [f.getPath().getName() for f in files.listStatus(folder)]
+        versions = {n.split("=", 1)[1]: f"{path}/{n}" for n in names if n.startswith(f"{by}=")}
+        self._made += versions.values()
+        return path, versions
+
     def switch(self, staged: dict[str, str]) -> None:
         """Make staged folders the present tables, all in one step."""
         number, tables = self._tables()
-        tables |= {name: path.rsplit("/", 1)[1] for name, path in staged.items()}
-        final = f"{self.root}/_current/{number + 1:012d}.json"
+        tables |= {name: path[len(self.root) + 1:] for name, path in staged.items()}
+        final = self._list(number + 1)
         files, draft = self._files(f"{final}.{uuid.uuid4().hex[:8]}.draft")
         stream = files.create(draft)
         try:
@@ -97,8 +115,8 @@ class ParquetStore:
 
     def remove_replaced(self) -> None:
         """Delete folders that this object wrote and that are no table's present one."""
-        current = {f"{self.root}/{folder}" for folder in self._tables()[1].values()}
-        for path in [p for p in self._made if p not in current]:
+        current = [f"{self.root}/{folder}/" for folder in self._tables()[1].values()]
+        for path in [p for p in self._made if not any(c.startswith(f"{p}/") for c in current)]:
             files, folder = self._files(path)
             files.delete(folder, True)
             self._made.remove(path)

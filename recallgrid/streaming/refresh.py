@@ -11,6 +11,7 @@ recorded and ends the refresh, so that its files are tried again next time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,9 @@ from ..sources.xlsx import ingest_landed_files
 from .intake import read_landing_stream
 
 
-def workbook_table(rows: DataFrame, schema) -> DataFrame:
+def workbook_table(rows: DataFrame, schema, by: Sequence[str] = ()) -> DataFrame:
     """Decoded workbook rows as a typed table with ``schema``'s columns
-    (absent columns NULL).  A number may have a unit, as in ``1차``; text that
+    (absent columns NULL), after the columns ``by``.  A number may have a unit, as in ``1차``; text that
     starts with no number is NULL."""
     cols = []
     for f in schema.fields:
@@ -41,7 +42,7 @@ def workbook_table(rows: DataFrame, schema) -> DataFrame:
         elif f.dataType.simpleString() != "string":
             value = value.try_cast(f.dataType)
         cols.append(value.alias(f.name))
-    return rows.select(*cols)
+    return rows.select(*by, *cols)
 
 
 def sources_from_workbooks(landed: DataFrame, cells: DataFrame) -> RecallSources:

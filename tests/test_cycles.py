@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from recallgrid import schemas
 from recallgrid.operators import changes
 from recallgrid.plans import jobs
+from recallgrid.plans.validation import run_validation
 from recallgrid.sources.stores import ParquetStore
 from recallgrid.streaming import cycles
 
@@ -132,6 +133,35 @@ def test_cycles_recover_and_resume(spark, fetched):
     assert [r["prdct_nm"] for r in store.read("notice").orderBy("doc_no").collect()] == ["컵", "큰 공", "꿀"]
 
 
+class _CountingStore(ParquetStore):
+    """A store that counts the folders of rows that it writes."""
+
+    written = 0
+
+    def stage(self, df, name, partition_by=None):
+        self.written += 1
+        return super().stage(df, name, partition_by)
+
+
+def test_cycles_are_loaded_together(spark):
+    written = []
+    for n in (1, 4):
+        landing, store = folder("landing-"), _CountingStore(spark, folder("store-"))
+        rows = [(c * 10 + i, c, source, "file:///made-up", content)
+                for c in range(1, n + 1) for i, (source, content) in enumerate(books(LATER if c % 2 else FIRST).items())]
+        as_table(spark, rows).coalesce(1).write.parquet(f"{landing}/workbook_fetch.parquet")
+        found = [tuple(r)[3:] for r in cycles.run_cycles(spark, landing, store, folder("progress-")).orderBy("cycle_id").collect()]
+        assert found == [(1, 3, 3, 3), (2, 6, 3, 6), (3, 3, 3, 9), (4, 6, 3, 12)][:n]
+        written.append(store.written)
+    assert written[0] == written[1]
+    # Each cycle was validated as its tables alone would be.
+    reports = store.read("validation_report").groupBy("report_id", "checked_at").agg(
+        F.sort_array(F.collect_list(F.concat_ws(" ", "check", "subject", "metric", "value", "severity"))).alias("found"))
+    reports = [r["found"] for r in reports.orderBy("checked_at").collect()]
+    alone = run_validation(store).select(F.concat_ws(" ", "check", "subject", "metric", "value", "severity")).collect()
+    assert len(reports) == 4 and reports[3] == sorted(r[0] for r in alone) and reports[0] != reports[3]
+
+
 def test_changes_between_versions(spark):
     columns = ["doc_no", "doc_cycl", "a", "b"]
     versions = {  # made up for the test: rows as dicts, and the columns that each version has
