@@ -5,10 +5,13 @@ All texts, pages and labels here are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import gzip
 import os
 import random
 import re
+import tempfile
+import time
 from collections import Counter
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from recallgrid.llm import (classifier, langid, lines, links, minhash, mixing, nearest, packing, rules, sharding, textstats,
                             warc)
+from recallgrid.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size int, kept string, shard int"
@@ -242,6 +246,25 @@ def test_least_edits_never_exceed_the_edit_distance(spark):
     assert sum(r["least"] > 0 for r in found) > 60
 
 
+def test_repeated_lines_leave_no_spent_files(spark):
+    rng = random.Random(8)
+    table = spark.createDataFrame([(i, "\n".join(sentence(rng, 9) for _ in range(4))) for i in range(60)], "doc_id long, text string")
+    shuffles = lambda: set(glob.glob(f"{spark.conf.get('spark.local.dir', tempfile.gettempdir())}/blockmgr-*/*/shuffle_*.data"))
+    stored = lambda: set(glob.glob(f"{checkpoint_root(spark)}/*lines-*"))
+    files, folders = shuffles(), stored()
+    lines.drop_repeated_lines(table).collect()
+    # Only the last, short queries may leave shuffles behind; finished ones are removed in the background.
+    for _ in range(100):
+        left = {path.rsplit("/", 1)[1].split("_")[1] for path in shuffles() - files}
+        if len(left) <= 3:
+            break
+        time.sleep(0.1)
+    assert len(left) <= 3
+    # The sketch of a line is kept once, not again for each place.
+    wide = [path for path in stored() - folders if "keys" in spark.read.parquet(path).columns]
+    assert [os.path.basename(path).rsplit("-", 1)[0] for path in wide] == ["distinct-lines"]
+
+
 def test_repeated_lines_without_spaces_and_in_very_long_texts(spark):
     rng = random.Random(12)
     han = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(60))
